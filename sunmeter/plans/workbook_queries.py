@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunmeter.functions.headers import DEFAULT_UNITS
 from sunmeter.operators import catalog as cat
+from sunmeter.operators import profiling as prof
 from sunmeter.operators import selection as sel
 from sunmeter.plans.telemetry import Telemetry
 
@@ -98,3 +99,28 @@ def select_unit_trackers(spark: SparkSession, folder: str, units: Sequence[str]
 
 def select_unit_currents(spark: SparkSession, folder: str, units: Sequence[str] = DEFAULT_UNITS) -> DataFrame:
     return sel.select_unit_currents(Telemetry(spark, folder).catalog, units)
+
+
+def duplicate_header_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicated headers of every sheet, by their numbered '.1'/'.2' names."""
+    return prof.duplicate_header_audit(Telemetry(spark, folder).sheet_rows)
+
+
+def profile_types(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Inferred type of every column from the first rows of its sheet."""
+    return prof.profile_types(Telemetry(spark, folder).sheet_rows, n)
+
+
+def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """First raw data rows of every sheet."""
+    return prof.preview_rows(Telemetry(spark, folder).sheet_rows, n)
+
+
+def preview_records(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
+    """First data rows of every sheet as name-to-value records."""
+    return prof.preview_records(Telemetry(spark, folder).sheet_rows, n)
+
+
+def workbook_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook sheet: status, numbered column names, types and first records."""
+    return prof.workbook_profile(Telemetry(spark, folder).sheet_rows)
