@@ -89,24 +89,33 @@ def clean_samples(sheet_rows: DataFrame, catalog: DataFrame, days: Iterable | No
                     (F.row_number().over(w) - 1).cast("long").alias("seq")))
 
 
-def unpivot_rows(rows: DataFrame) -> DataFrame:
+def unpivot_rows(rows: DataFrame, with_names: bool = False) -> DataFrame:
     """Long readings of kept rows: one row per non-time header position.
 
     Positions past the row end give NULL values, so a sheet with S samples and
-    C channels gives S*C rows.
+    C channels gives S*C rows.  With ``with_names`` each reading also carries
+    its channel's column_name, taken from the sheet layout without a join.
     """
     positions = F.filter(F.sequence(F.lit(0), F.col("n_cols") - 1), lambda i: i != F.col("time_col"))
-    pairs = F.transform(positions, lambda i: F.struct(
-        i.alias("col_idx"), cell_value(F.col("cells"), F.col("kinds"), i).alias("value")))
+
+    def entry(i):
+        fields = [i.alias("col_idx"), cell_value(F.col("cells"), F.col("kinds"), i).alias("value")]
+        if with_names:
+            fields.append(F.get(F.col("column_names"), i).alias("column_name"))
+        return F.struct(*fields)
+
+    out = ["file_id", "role", "row_idx", F.col("col_idx").cast("int").alias("col_idx"),
+           "sample_time", "sample_date", "value"] + (["column_name"] if with_names else [])
     return (rows.select("file_id", "role", "row_idx", "sample_time", "sample_date",
-                        F.inline(pairs))
-            .select("file_id", "role", "row_idx", F.col("col_idx").cast("int").alias("col_idx"),
-                    "sample_time", "sample_date", "value"))
+                        F.inline(F.transform(positions, entry)))
+            .select(*out))
 
 
-def unpivot_readings(sheet_rows: DataFrame, catalog: DataFrame, days: Iterable | None = DEFAULT_DAYS) -> DataFrame:
+def unpivot_readings(sheet_rows: DataFrame, catalog: DataFrame, days: Iterable | None = DEFAULT_DAYS,
+                     with_names: bool = False) -> DataFrame:
     """Long table of time-stamped readings, blank readings kept.
 
-    Columns: file_id, role, row_idx, col_idx, sample_time, sample_date, value.
+    Columns: file_id, role, row_idx, col_idx, sample_time, sample_date, value
+    (and column_name with ``with_names``).
     """
-    return unpivot_rows(kept_rows(sheet_rows, catalog, days))
+    return unpivot_rows(kept_rows(sheet_rows, catalog, days), with_names)
