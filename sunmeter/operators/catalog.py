@@ -29,8 +29,7 @@ def list_sheets(sheet_rows: DataFrame) -> DataFrame:
     sheet_idx) give nothing.
     """
     return (sheet_rows.where(F.col("sheet_idx").isNotNull())
-            .groupBy("file_id", "sheet_idx")
-            .agg(F.min("sheet").alias("sheet")))
+            .select("file_id", "sheet_idx", "sheet").distinct())
 
 
 def resolve_sheet_roles(sheets: DataFrame, role_aliases: DataFrame) -> DataFrame:

@@ -19,11 +19,16 @@ from pyspark.sql import functions as F
 from sunmeter.functions.times import parse_sample_time
 from sunmeter.functions.values import cell_value
 from sunmeter.operators.catalog import sheet_layout
+from sunmeter.operators.joins import broadcast_if_small, spread
 
 # The two days the dashboards and reports analyse by default.
 DEFAULT_DAYS = ("2021-01-01", "2021-01-02")
 # Sampling step of the exports, in minutes.
 INTERVAL_MINUTES = 5
+TIMED_COLUMNS = ["file_id", "role", "sheet_idx", "sheet", "row_idx", "raw_time", "raw_kind",
+                 "sample_time", "sample_date"]
+NAMED_READING_COLUMNS = ["file_id", "role", "row_idx", "col_idx", "column_name", "sample_time",
+                         "sample_date", "value"]
 
 
 def as_dates(days: Iterable) -> list[dt.date]:
@@ -36,9 +41,11 @@ def timed_rows(sheet_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     Columns: file_id, role, sheet_idx, sheet, row_idx, cells, kinds, time_col,
     n_cols, raw_time, raw_kind, sample_time.  No day filter.
     """
-    layout = sheet_layout(catalog)
-    rows = sheet_rows.where(F.col("row_idx") >= 1).select(
-        "file_id", "sheet_idx", "sheet", "row_idx", "cells", "kinds")
+    layout = broadcast_if_small(sheet_layout(catalog), row_bytes=96,
+                                extra_bytes=F.aggregate(F.col("column_names"), F.lit(0),
+                                                        lambda acc, n: acc + F.length(n) + 24))
+    rows = spread(sheet_rows.where(F.col("row_idx") >= 1).select(
+        "file_id", "sheet_idx", "sheet", "row_idx", "cells", "kinds"))
     raw_time = F.get("cells", F.col("time_col"))
     return (rows.join(layout, ["file_id", "sheet_idx"])
             .withColumn("raw_time", raw_time)
@@ -76,6 +83,23 @@ def kept_rows(sheet_rows: DataFrame, catalog: DataFrame, days: Iterable | None =
     return rows
 
 
+def kept_times(timed: DataFrame, days: Iterable | None = DEFAULT_DAYS) -> DataFrame:
+    """Rows of a parsed-time table with a readable time on the chosen days."""
+    rows = timed.where(F.col("sample_time").isNotNull())
+    if days is not None:
+        rows = rows.where(F.col("sample_date").isin(as_dates(days)))
+    return rows
+
+
+def number_samples(kept: DataFrame) -> DataFrame:
+    """Number kept rows in time order within each file and role (from 0, ties
+    by row_idx).  Columns: file_id, role, row_idx, sample_time, sample_date,
+    seq."""
+    w = Window.partitionBy("file_id", "role").orderBy("sample_time", "row_idx")
+    return kept.select("file_id", "role", "row_idx", "sample_time", "sample_date",
+                       (F.row_number().over(w) - 1).cast("long").alias("seq"))
+
+
 def clean_samples(sheet_rows: DataFrame, catalog: DataFrame, days: Iterable | None = DEFAULT_DAYS) -> DataFrame:
     """Kept rows numbered in time order within each file and role.
 
@@ -83,10 +107,7 @@ def clean_samples(sheet_rows: DataFrame, catalog: DataFrame, days: Iterable | No
     by sample_time then row_idx).  The window holds one sheet, whose size a
     single export bounds.
     """
-    w = Window.partitionBy("file_id", "role").orderBy("sample_time", "row_idx")
-    return (kept_rows(sheet_rows, catalog, days)
-            .select("file_id", "role", "row_idx", "sample_time", "sample_date",
-                    (F.row_number().over(w) - 1).cast("long").alias("seq")))
+    return number_samples(kept_rows(sheet_rows, catalog, days))
 
 
 def unpivot_rows(rows: DataFrame, with_names: bool = False) -> DataFrame:

@@ -188,8 +188,10 @@ def tracker_power_correlation(aligned: DataFrame) -> DataFrame:
     p, a = F.when(both, F.col("power")), F.when(both, F.col("angle"))
     stats = (aligned.where(F.col("mppt").isNotNull() & F.col("tracker").isNotNull())
              .groupBy("file_id", "unit", "mppt", "tracker")
-             .agg(F.count_if(both).alias("n_pairs"), F.corr(p, a).alias("_r"),
-                  F.var_pop(p).alias("_vp"), F.var_pop(a).alias("_va")))
-    ok = (F.col("n_pairs") >= 3) & (F.col("_vp") > 0) & (F.col("_va") > 0) & ~F.isnan("_r")
+             .agg(F.count_if(both).alias("n_pairs"), F.covar_pop(p, a).alias("_cov"),
+                  F.stddev_pop(p).alias("_sp"), F.stddev_pop(a).alias("_sa")))
+    # Pearson r = cov / (sd_p * sd_a); a constant side has sd 0 and no correlation.
+    r = F.try_divide(F.col("_cov"), F.col("_sp") * F.col("_sa"))
+    ok = (F.col("n_pairs") >= 3) & (F.col("_sp") > 0) & (F.col("_sa") > 0)
     return stats.select("file_id", "unit", "mppt", "tracker", "n_pairs",
-                        F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_r")))).alias("correlation"))
+                        F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))

@@ -10,7 +10,7 @@ from sunmeter.functions.headers import DEFAULT_UNITS
 from sunmeter.operators import catalog as cat
 from sunmeter.operators import views
 from sunmeter.operators.cleaning import DEFAULT_DAYS
-from sunmeter.plans.telemetry import Telemetry
+from sunmeter.plans.telemetry import Telemetry, open_telemetry
 
 
 def _readiness(t: Telemetry, days, units) -> DataFrame:
@@ -20,33 +20,33 @@ def _readiness(t: Telemetry, days, units) -> DataFrame:
 
 def number_series(spark: SparkSession, folder: str, units: Sequence[str] = DEFAULT_UNITS) -> DataFrame:
     """Series number of each selected MPPT and tracker channel per unit."""
-    return views.number_series(Telemetry(spark, folder).catalog, units)
+    return views.number_series(open_telemetry(spark, folder).catalog, units)
 
 
 def view_readiness(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS,
                    units: Sequence[str] = DEFAULT_UNITS) -> DataFrame:
     """Per workbook, view and unit: 'ok', 'no_data' or 'no_channels'."""
-    return _readiness(Telemetry(spark, folder), days, units)
+    return _readiness(open_telemetry(spark, folder), days, units)
 
 
 def align_mppt_trackers(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS,
                         units: Sequence[str] = DEFAULT_UNITS) -> DataFrame:
     """MPPT power readings paired with the unit's tracker angles at the same instant."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return views.align_unit_trackers(t.readings(days), t.catalog, "mppt", units)
 
 
 def align_current_trackers(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS,
                            units: Sequence[str] = DEFAULT_UNITS) -> DataFrame:
     """String current readings paired with the unit's tracker angles at the same instant."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return views.align_unit_trackers(t.readings(days), t.catalog, "current", units)
 
 
 def mppt_tracker_series(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS,
                         units: Sequence[str] = DEFAULT_UNITS) -> DataFrame:
     """Labelled series of the MPPT-and-tracker dashboard for every workbook and unit."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return views.unit_tracker_series(t.readings(days), t.catalog, _readiness(t, days, units),
                                      "mppt_tracker", units)
 
@@ -54,20 +54,20 @@ def mppt_tracker_series(spark: SparkSession, folder: str, days: Iterable | None
 def current_tracker_series(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS,
                            units: Sequence[str] = DEFAULT_UNITS) -> DataFrame:
     """Labelled series of the string-current-and-tracker dashboard."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return views.unit_tracker_series(t.readings(days), t.catalog, _readiness(t, days, units),
                                      "current_tracker", units)
 
 
 def inverter_detail_series(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS) -> DataFrame:
     """Power, temperature and voltage series of all inverters."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return views.inverter_detail_series(t.readings(days), t.catalog, _readiness(t, days, DEFAULT_UNITS))
 
 
 def inverter_snapshot(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS) -> DataFrame:
     """Each inverter's power, temperature and voltage side by side per sample."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return views.inverter_snapshot(t.readings(days), t.catalog)
 
 

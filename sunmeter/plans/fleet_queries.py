@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunmeter.operators import cleaning, fleet
 from sunmeter.operators import selection as sel
-from sunmeter.plans.telemetry import Telemetry
+from sunmeter.plans.telemetry import Telemetry, open_telemetry
 from sunmeter.session import fresh_location
 from sunmeter.sources import store
 
 
 def merge_candidates(t: Telemetry) -> DataFrame:
-    named = cleaning.unpivot_readings(t.sheet_rows, t.catalog, days=None, with_names=True)
-    return fleet.merge_candidates(named, t.workbooks)
+    return fleet.merge_candidates(t.readings(None, with_names=True), t.workbooks)
 
 
 def merged_readings(t: Telemetry) -> DataFrame:
-    return fleet.merge_plant_readings(merge_candidates(t))
+    return t.merged
 
 
 def merge_plant_readings(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -27,7 +26,7 @@ def merge_plant_readings(spark: SparkSession, folder: str, location: str | None
     export replaces earlier values.  The table lives at ``location`` (a new
     folder under the shared checkpoint folder by default).
     """
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     location = location or fresh_location(spark, "plant_readings")
     stored = store.upsert_plant_readings(merge_candidates(t), location)
     return stored.select(*fleet.MERGED_COLUMNS)
@@ -35,12 +34,12 @@ def merge_plant_readings(spark: SparkSession, folder: str, location: str | None
 
 def fleet_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
     """Daily energy of every plant channel, each reading counted once."""
-    return fleet.fleet_daily_energy(merged_readings(Telemetry(spark, folder)))
+    return fleet.fleet_daily_energy(merged_readings(open_telemetry(spark, folder)))
 
 
 def plant_specific_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Daily inverter energy per installed kWp of each plant."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return fleet.plant_specific_yield(fleet.fleet_daily_energy(merged_readings(t)), t.plants)
 
 
@@ -51,76 +50,76 @@ def persistent_dead_channels(spark: SparkSession, folder: str, max_energy: float
 
 def inverter_daily_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Daily max and mean temperature per inverter."""
-    return fleet.inverter_daily_temperature(merged_readings(Telemetry(spark, folder)))
+    return fleet.inverter_daily_temperature(merged_readings(open_telemetry(spark, folder)))
 
 
 def hourly_power_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean active power per inverter and hour of day."""
-    return fleet.hourly_power_profile(merged_readings(Telemetry(spark, folder)))
+    return fleet.hourly_power_profile(merged_readings(open_telemetry(spark, folder)))
 
 
 def stuck_trackers(spark: SparkSession, folder: str) -> DataFrame:
     """Tracker channels that barely move around midday."""
-    return fleet.stuck_trackers(merged_readings(Telemetry(spark, folder)))
+    return fleet.stuck_trackers(merged_readings(open_telemetry(spark, folder)))
 
 
 def sample_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Filled, missing, off-grid and repeated five-minute slots per file, role and day."""
-    return fleet.sample_completeness(Telemetry(spark, folder).samples(days=None))
+    return fleet.sample_completeness(open_telemetry(spark, folder).samples(days=None))
 
 
 def out_of_period_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows dated outside each export's declared period."""
-    t = Telemetry(spark, folder)
-    return fleet.out_of_period_rows(cleaning.parse_sample_times(t.sheet_rows, t.catalog), t.workbooks)
+    t = open_telemetry(spark, folder)
+    return fleet.out_of_period_rows(t.timed, t.workbooks)
 
 
 def redelivered_days(spark: SparkSession, folder: str) -> DataFrame:
     """Plant days delivered by several files, with the prevailing one."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return fleet.redelivered_days(t.samples(days=None), t.workbooks)
 
 
 def delivery_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Files linked, directly or transitively, by common plant days."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return fleet.delivery_groups(t.samples(days=None), t.workbooks)
 
 
 def header_style_census(spark: SparkSession, folder: str) -> DataFrame:
     """Files per plant by inverter header style."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return fleet.header_style_census(t.catalog, t.workbooks)
 
 
 def inspected_component_energy(spark: SparkSession, folder: str) -> DataFrame:
     """Energy of each inspected component on the days before the inspection."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     daily = fleet.fleet_daily_energy(merged_readings(t))
     return fleet.inspected_component_energy(t.inspections, daily, fleet.channel_name_keys(t.catalog, t.workbooks))
 
 
 def terminal_imbalance(spark: SparkSession, folder: str) -> DataFrame:
     """Energy of A and B terminals of each duplicated string channel."""
-    return fleet.terminal_imbalance(Telemetry(spark, folder).energy())
+    return fleet.terminal_imbalance(open_telemetry(spark, folder).energy())
 
 
 def peer_underperforming_strings(spark: SparkSession, folder: str) -> DataFrame:
     """MPPT channels far below their inverter's median."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return fleet.peer_underperforming_strings(t.energy(), sel.select_fleet_mppt(t.catalog))
 
 
 def approx_power_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate power percentiles per plant inverter channel."""
-    return fleet.approx_power_quantiles(merged_readings(Telemetry(spark, folder)))
+    return fleet.approx_power_quantiles(merged_readings(open_telemetry(spark, folder)))
 
 
 def approx_active_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate count of producing MPPT channels per plant day."""
-    return fleet.approx_active_strings(merged_readings(Telemetry(spark, folder)))
+    return fleet.approx_active_strings(merged_readings(open_telemetry(spark, folder)))
 
 
 def approx_fleet_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
     """Fleet inverter energy per day."""
-    return fleet.approx_fleet_daily_energy(merged_readings(Telemetry(spark, folder)))
+    return fleet.approx_fleet_daily_energy(merged_readings(open_telemetry(spark, folder)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sunmeter.operators import catalog as cat
 from sunmeter.operators import cleaning
 from sunmeter.operators.cleaning import DEFAULT_DAYS
-from sunmeter.plans.telemetry import Telemetry
+from sunmeter.plans.telemetry import Telemetry, open_telemetry
 from sunmeter.session import fresh_location
 from sunmeter.sources import store, workbooks
 
@@ -24,7 +24,7 @@ def ingest_workbooks(spark: SparkSession, folder: str, location: str | None = No
     goes on.  Returns the stored table.
     """
     location = location or fresh_location(spark, "decoded_workbooks")
-    decoded = workbooks.decode_workbooks(Telemetry(spark, folder).landing_files)
+    decoded = workbooks.decode_workbooks(open_telemetry(spark, folder).landing_files)
     return store.write_table(decoded, location)
 
 
@@ -39,7 +39,7 @@ def load_readings(spark: SparkSession, folder: str, days: Iterable | None = DEFA
     the same rows.
     """
     location = location or fresh_location(spark, "load_readings")
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     catalog = store.write_table(t.catalog, f"{location}/catalog")
     store.write_table(cat.ingest_status(t.sheet_rows, t.role_aliases), f"{location}/status")
     readings = cleaning.unpivot_readings(t.sheet_rows, catalog, days)

@@ -5,66 +5,67 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunmeter.operators import catalog as cat
 from sunmeter.operators import cleaning, kpis
 from sunmeter.operators import selection as sel
 from sunmeter.operators.cleaning import DEFAULT_DAYS
-from sunmeter.plans.telemetry import TELEMETRY_SQL_CTES, Telemetry
+from sunmeter.plans.telemetry import TELEMETRY_SQL_CTES, Telemetry, open_telemetry
 
 
 def parse_sample_times(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed time of every data row of every timed role sheet (no day filter)."""
-    t = Telemetry(spark, folder)
-    return cleaning.parse_sample_times(t.sheet_rows, t.catalog)
+    t = open_telemetry(spark, folder)
+    return t.timed.select("file_id", "role", "row_idx", "raw_time", "sample_time")
 
 
 def clean_samples(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS) -> DataFrame:
     """Rows with a readable time on the chosen days, numbered in time order."""
-    return Telemetry(spark, folder).samples(days)
+    return open_telemetry(spark, folder).samples(days)
 
 
 def unpivot_readings(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS) -> DataFrame:
     """Long readings of the chosen days, blank readings kept."""
-    return Telemetry(spark, folder).readings(days)
+    return open_telemetry(spark, folder).readings(days)
 
 
 def channel_energy(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS,
                    interval_minutes: float = cleaning.INTERVAL_MINUTES) -> DataFrame:
     """Energy of every channel over the chosen days."""
-    return Telemetry(spark, folder).energy(days, interval_minutes)
+    return open_telemetry(spark, folder).energy(days, interval_minutes)
 
 
 def low_generation_inverters(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS,
                              max_energy: float = kpis.MAX_LOW_ENERGY) -> DataFrame:
     """Inverter power channels with energy at most ``max_energy``."""
-    return kpis.low_generation_inverters(Telemetry(spark, folder).energy(days), max_energy)
+    return kpis.low_generation_inverters(open_telemetry(spark, folder).energy(days), max_energy)
 
 
 def low_generation_strings(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS,
                            max_energy: float = kpis.MAX_LOW_ENERGY) -> DataFrame:
     """MPPT string channels with energy at most ``max_energy`` (the dead-string audit)."""
-    return kpis.low_generation_strings(Telemetry(spark, folder).energy(days), max_energy)
+    return kpis.low_generation_strings(open_telemetry(spark, folder).energy(days), max_energy)
 
 
 def low_generation_count(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS,
                          max_energy: float = kpis.MAX_LOW_ENERGY) -> DataFrame:
     """Number of low MPPT string channels per workbook, 0 included."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return kpis.low_generation_count(kpis.low_generation_strings(t.energy(days), max_energy), t.catalog)
 
 
 def low_generation_audit(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS,
                          max_energy: float = kpis.MAX_LOW_ENERGY) -> DataFrame:
     """Whole dead-equipment audit of every workbook."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return kpis.low_generation_audit(t.energy(days), t.catalog, max_energy)
 
 
 def component_energy(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS,
                      on_collision: str = "last") -> DataFrame:
     """Energy keyed by component for the summary's inverter and string channels."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return kpis.component_energy(t.energy(days), sel.select_summary_channels(t.catalog), on_collision)
 
 
@@ -81,14 +82,14 @@ def rank_strings(spark: SparkSession, folder: str, days: Iterable | None = DEFAU
 def threshold_availability(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS,
                            threshold: float = 0.0) -> DataFrame:
     """Per inverter/string channel: percent of kept samples above ``threshold``."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return kpis.threshold_availability(t.readings(days), sel.select_summary_channels(t.catalog),
                                        t.catalog, threshold)
 
 
 def tracker_availability(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS) -> DataFrame:
     """Per tracker channel: percent of kept samples with any angle."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return kpis.tracker_availability(t.readings(days), sel.select_summary_channels(t.catalog), t.catalog)
 
 
@@ -99,19 +100,20 @@ def mean_availability(spark: SparkSession, folder: str, days: Iterable | None =
 
 def row_counts(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS) -> DataFrame:
     """Kept samples per workbook and role, 0 included."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return kpis.row_counts(cat.ingest_status(t.sheet_rows, t.role_aliases), t.samples(days))
 
 
 def quarantine_bad_time_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Data rows whose time cannot be read."""
-    t = Telemetry(spark, folder)
-    return cleaning.quarantine_bad_time_rows(t.sheet_rows, t.catalog)
+    t = open_telemetry(spark, folder)
+    return (t.timed.where(F.col("sample_time").isNull())
+            .select("file_id", "role", "sheet", "row_idx", "raw_time", "raw_kind"))
 
 
 def plant_summary_report(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS) -> DataFrame:
     """Summary per workbook: rankings, availability and mean inverter availability."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     readings = t.readings(days)
     energy = kpis.channel_energy(readings, t.catalog)
     return kpis.plant_summary_report(energy, readings, t.catalog, sel.select_summary_channels(t.catalog))

@@ -1,23 +1,71 @@
-"""Shared inputs of the jobs: the tables of one folder and what derives from them."""
+"""Shared inputs of the jobs: the tables of one folder and what derives from them.
+
+Cleaning is done once per input and shared by every report, as a data team
+stages a cleaned table and runs many reports on it.  On first use,
+``open_telemetry`` writes three tables under the shared checkpoint folder:
+
+* ``catalog``  - every header position with role and names (small);
+* ``timed``    - every data row of a timed role sheet with its parsed time;
+* ``readings`` - long readings of all days with their channel names,
+  partitioned by role and sample_date, so a report on some days or one role
+  reads only those folders;
+
+and, when a fleet report asks for it, ``merged`` (one reading per plant,
+channel and time, partitioned by sample_date).  The tables are keyed by a
+fingerprint of the input files, so changed inputs are cleaned again.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunmeter.operators import catalog as cat
-from sunmeter.operators import cleaning, kpis
-from sunmeter.sources import tables
+from sunmeter.operators import cleaning, fleet, kpis
+from sunmeter.session import fresh_location
+from sunmeter.sources import store, tables
+
+# Tables whose content the stored results depend on.
+SOURCE_TABLES = ("sheet_rows", "role_aliases", "workbooks")
+_OPEN: dict[tuple, "Telemetry"] = {}
+
+
+def input_fingerprint(spark: SparkSession, folder: str, names: Iterable[str] = SOURCE_TABLES) -> str:
+    """Digest of the paths, sizes and modification times of the input files."""
+    paths = [f"{folder.rstrip('/')}/{n}.parquet" for n in names]
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+               .select("path", "modificationTime", "length").orderBy("path").collect())
+    digest = hashlib.sha256()
+    for row in listing:
+        digest.update(f"{row['path']}|{row['modificationTime']}|{row['length']}\n".encode())
+    return digest.hexdigest()
+
+
+def open_telemetry(spark: SparkSession, folder: str) -> "Telemetry":
+    """The telemetry of ``folder``, cleaned at most once per session and input."""
+    folder = folder.rstrip("/")
+    key = (spark.sparkContext.applicationId, folder, input_fingerprint(spark, folder))
+    found = _OPEN.get(key)
+    if found is None:
+        found = _OPEN[key] = Telemetry(spark, folder)
+    return found
 
 
 class Telemetry:
-    """Telemetry tables stored as Parquet in ``folder``, read lazily."""
+    """Telemetry tables stored as Parquet in ``folder`` and their cleaned forms."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, location: str | None = None):
         self.spark = spark
-        self.folder = folder
+        self.folder = folder.rstrip("/")
+        self._location = location
+
+    @cached_property
+    def location(self) -> str:
+        return self._location or fresh_location(self.spark, "telemetry")
 
     @cached_property
     def sheet_rows(self) -> DataFrame:
@@ -45,18 +93,59 @@ class Telemetry:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return cat.channel_catalog(self.sheet_rows, self.role_aliases)
+        """The stored channel catalog."""
+        return store.write_table(cat.channel_catalog(self.sheet_rows, self.role_aliases),
+                                 f"{self.location}/catalog")
+
+    def _materialize_rows(self) -> tuple[DataFrame, DataFrame]:
+        rows = cleaning.timed_rows(self.sheet_rows, self.catalog).persist()
+        try:
+            timed = store.write_table(rows.withColumn("sample_date", F.to_date("sample_time"))
+                                      .select(*cleaning.TIMED_COLUMNS), f"{self.location}/timed")
+            kept = rows.where(F.col("sample_time").isNotNull()).withColumn("sample_date", F.to_date("sample_time"))
+            readings = store.write_readings(cleaning.unpivot_rows(kept, with_names=True), f"{self.location}/readings")
+        finally:
+            rows.unpersist()
+        return timed, readings.select(*cleaning.NAMED_READING_COLUMNS).withColumn(
+            "sample_date", F.col("sample_date").cast("date"))
+
+    @cached_property
+    def _stored_rows(self) -> tuple[DataFrame, DataFrame]:
+        return self._materialize_rows()
+
+    @property
+    def timed(self) -> DataFrame:
+        """Every data row of a timed role sheet with raw and parsed time."""
+        return self._stored_rows[0]
+
+    @property
+    def all_readings(self) -> DataFrame:
+        """Long readings of all days, with column_name."""
+        return self._stored_rows[1]
 
     def samples(self, days: Iterable | None = cleaning.DEFAULT_DAYS) -> DataFrame:
-        return cleaning.clean_samples(self.sheet_rows, self.catalog, days)
+        return cleaning.number_samples(cleaning.kept_times(self.timed, days))
 
-    def readings(self, days: Iterable | None = cleaning.DEFAULT_DAYS) -> DataFrame:
-        return cleaning.unpivot_readings(self.sheet_rows, self.catalog, days)
+    def readings(self, days: Iterable | None = cleaning.DEFAULT_DAYS, with_names: bool = False) -> DataFrame:
+        df = self.all_readings
+        if days is not None:
+            df = df.where(F.col("sample_date").isin(cleaning.as_dates(days)))
+        return df if with_names else df.drop("column_name")
 
     def energy(self, days: Iterable | None = cleaning.DEFAULT_DAYS,
                interval_minutes: float = cleaning.INTERVAL_MINUTES) -> DataFrame:
         return kpis.channel_energy(self.readings(days), self.catalog, interval_minutes)
 
+    @cached_property
+    def merged(self) -> DataFrame:
+        """One reading per plant, role, channel and time across exports (stored)."""
+        merged = fleet.merge_plant_readings(fleet.merge_candidates(self.readings(None, with_names=True),
+                                                                   self.workbooks))
+        location = f"{self.location}/merged"
+        merged.write.mode("overwrite").partitionBy("sample_date").parquet(location)
+        return (self.spark.read.parquet(location)
+                .withColumn("sample_date", F.col("sample_date").cast("date")))
+
 
 # Reference SQL (DuckDB dialect) over the tables registered as views under their
 # own names.  It restates the cleaning pipeline independently of the DataFrame

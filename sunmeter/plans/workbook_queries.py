@@ -10,43 +10,43 @@ from sunmeter.functions.headers import DEFAULT_UNITS
 from sunmeter.operators import catalog as cat
 from sunmeter.operators import profiling as prof
 from sunmeter.operators import selection as sel
-from sunmeter.plans.telemetry import Telemetry
+from sunmeter.plans.telemetry import Telemetry, open_telemetry
 
 
 def list_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Every sheet of every decoded workbook, in workbook order."""
-    return cat.list_sheets(Telemetry(spark, folder).sheet_rows)
+    return cat.list_sheets(open_telemetry(spark, folder).sheet_rows)
 
 
 def resolve_sheet_roles(spark: SparkSession, folder: str) -> DataFrame:
     """The sheet chosen for each role of each workbook."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return cat.resolve_sheet_roles(cat.list_sheets(t.sheet_rows), t.role_aliases)
 
 
 def ingest_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per workbook and role: ok, unreadable, missing_sheet, empty or no_time_column."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return cat.ingest_status(t.sheet_rows, t.role_aliases)
 
 
 def number_duplicate_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Header positions with repeats numbered '.1', '.2', ..."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return (cat.number_duplicate_headers(cat.header_cells(t.sheet_rows))
             .select("file_id", "sheet_idx", "col_idx", "header", "column_name"))
 
 
 def label_terminals(spark: SparkSession, folder: str) -> DataFrame:
     """A/B terminal letters of duplicated channels."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     return (cat.label_terminals(cat.number_duplicate_headers(cat.header_cells(t.sheet_rows)))
             .select("file_id", "sheet_idx", "col_idx", "column_name", "terminal"))
 
 
 def canonical_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Repaired name of every header position."""
-    t = Telemetry(spark, folder)
+    t = open_telemetry(spark, folder)
     labelled = cat.label_terminals(cat.number_duplicate_headers(cat.header_cells(t.sheet_rows)))
     return cat.canonical_headers(labelled).select("file_id", "sheet_idx", "col_idx", "column_name",
                                                   "canonical_name")
@@ -54,73 +54,73 @@ def canonical_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every header position with role, numbered name, terminal, repaired name, component."""
-    return Telemetry(spark, folder).catalog
+    return open_telemetry(spark, folder).catalog
 
 
 def component_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return sel.component_ids(Telemetry(spark, folder).catalog)
+    return sel.component_ids(open_telemetry(spark, folder).catalog)
 
 
 def mppt_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return sel.mppt_labels(Telemetry(spark, folder).catalog)
+    return sel.mppt_labels(open_telemetry(spark, folder).catalog)
 
 
 def string_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return sel.string_labels(Telemetry(spark, folder).catalog)
+    return sel.string_labels(open_telemetry(spark, folder).catalog)
 
 
 def header_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return sel.header_listing(Telemetry(spark, folder).catalog)
+    return sel.header_listing(open_telemetry(spark, folder).catalog)
 
 
 def search_channels(spark: SparkSession, folder: str, text: str = "mppt", role: str = "strings") -> DataFrame:
-    return sel.search_channels(Telemetry(spark, folder).catalog, text, role)
+    return sel.search_channels(open_telemetry(spark, folder).catalog, text, role)
 
 
 def select_fleet_mppt(spark: SparkSession, folder: str) -> DataFrame:
-    return sel.select_fleet_mppt(Telemetry(spark, folder).catalog)
+    return sel.select_fleet_mppt(open_telemetry(spark, folder).catalog)
 
 
 def select_inverter_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return sel.select_inverter_metrics(Telemetry(spark, folder).catalog)
+    return sel.select_inverter_metrics(open_telemetry(spark, folder).catalog)
 
 
 def select_summary_channels(spark: SparkSession, folder: str) -> DataFrame:
-    return sel.select_summary_channels(Telemetry(spark, folder).catalog)
+    return sel.select_summary_channels(open_telemetry(spark, folder).catalog)
 
 
 def select_unit_mppt(spark: SparkSession, folder: str, units: Sequence[str] = DEFAULT_UNITS) -> DataFrame:
-    return sel.select_unit_mppt(Telemetry(spark, folder).catalog, units)
+    return sel.select_unit_mppt(open_telemetry(spark, folder).catalog, units)
 
 
 def select_unit_trackers(spark: SparkSession, folder: str, units: Sequence[str] = DEFAULT_UNITS) -> DataFrame:
-    return sel.select_unit_trackers(Telemetry(spark, folder).catalog, units)
+    return sel.select_unit_trackers(open_telemetry(spark, folder).catalog, units)
 
 
 def select_unit_currents(spark: SparkSession, folder: str, units: Sequence[str] = DEFAULT_UNITS) -> DataFrame:
-    return sel.select_unit_currents(Telemetry(spark, folder).catalog, units)
+    return sel.select_unit_currents(open_telemetry(spark, folder).catalog, units)
 
 
 def duplicate_header_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicated headers of every sheet, by their numbered '.1'/'.2' names."""
-    return prof.duplicate_header_audit(Telemetry(spark, folder).sheet_rows)
+    return prof.duplicate_header_audit(open_telemetry(spark, folder).sheet_rows)
 
 
 def profile_types(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Inferred type of every column from the first rows of its sheet."""
-    return prof.profile_types(Telemetry(spark, folder).sheet_rows, n)
+    return prof.profile_types(open_telemetry(spark, folder).sheet_rows, n)
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """First raw data rows of every sheet."""
-    return prof.preview_rows(Telemetry(spark, folder).sheet_rows, n)
+    return prof.preview_rows(open_telemetry(spark, folder).sheet_rows, n)
 
 
 def preview_records(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     """First data rows of every sheet as name-to-value records."""
-    return prof.preview_records(Telemetry(spark, folder).sheet_rows, n)
+    return prof.preview_records(open_telemetry(spark, folder).sheet_rows, n)
 
 
 def workbook_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per workbook sheet: status, numbered column names, types and first records."""
-    return prof.workbook_profile(Telemetry(spark, folder).sheet_rows)
+    return prof.workbook_profile(open_telemetry(spark, folder).sheet_rows)
