@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunmeter.operators import cleaning, fleet
 from sunmeter.operators import selection as sel
-from sunmeter.plans.telemetry import Telemetry, open_telemetry
+from sunmeter.plans.telemetry import TELEMETRY_SQL_CTES, Telemetry, open_telemetry
 from sunmeter.session import fresh_location
 from sunmeter.sources import store
 
@@ -123,3 +123,111 @@ def approx_active_strings(spark: SparkSession, folder: str) -> DataFrame:
 def approx_fleet_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
     """Fleet inverter energy per day."""
     return fleet.approx_fleet_daily_energy(merged_readings(open_telemetry(spark, folder)))
+
+
+# Reference SQL (DuckDB) for the fleet jobs, over the shared cleaning CTEs.
+_MERGED_SQL = """
+, kept_names AS (
+  SELECT r.*, c.column_name AS cname FROM (
+    SELECT k.file_id, k.role, k.row_idx, c.col_idx, k.sample_time,
+           CASE WHEN k.kinds[c.col_idx + 1] IN ('int', 'float') AND NOT isnan(TRY_CAST(k.cells[c.col_idx + 1] AS DOUBLE))
+                THEN TRY_CAST(k.cells[c.col_idx + 1] AS DOUBLE) END AS value
+    FROM kept_all k JOIN chans c ON c.file_id = k.file_id AND c.sheet_idx = k.sheet_idx) r
+  JOIN chans c ON c.file_id = r.file_id AND c.role = r.role AND c.col_idx = r.col_idx
+), merged AS (
+  SELECT plant_id, role, cname AS column_name, sample_time, value, file_id, row_idx,
+         CAST(sample_time AS DATE) AS sample_date FROM (
+    SELECT n.*, w.plant_id, row_number() OVER (
+             PARTITION BY w.plant_id, n.role, n.cname, n.sample_time
+             ORDER BY w.received_at DESC, n.file_id DESC, n.row_idx DESC) AS rn
+    FROM kept_names n JOIN workbooks w ON w.file_id = n.file_id)
+  WHERE rn = 1
+), daily AS (
+  SELECT plant_id, role, column_name, sample_date, coalesce(sum(value), 0) * (5.0 / 60.0) AS energy
+  FROM merged GROUP BY plant_id, role, column_name, sample_date
+)
+"""
+_INVERTER_POWER = ("role = 'inverters' AND (contains(column_name, 'PowerActive') "
+                   "OR (contains(column_name, 'INVC_') AND contains(column_name, 'Active Power')))")
+MERGE_PLANT_READINGS_SQL = TELEMETRY_SQL_CTES + _MERGED_SQL + (
+    "SELECT plant_id, role, column_name, sample_time, value, file_id, row_idx FROM merged")
+FLEET_DAILY_ENERGY_SQL = TELEMETRY_SQL_CTES + _MERGED_SQL + (
+    "SELECT plant_id, role, column_name, sample_date, energy FROM daily")
+PLANT_SPECIFIC_YIELD_SQL = TELEMETRY_SQL_CTES + _MERGED_SQL + f"""
+SELECT d.plant_id, d.sample_date, sum(d.energy) AS energy_kwh, any_value(p.capacity_kwp) AS capacity_kwp,
+       CASE WHEN any_value(p.capacity_kwp) > 0 THEN sum(d.energy) / any_value(p.capacity_kwp) END AS yield_kwh_per_kwp
+FROM daily d LEFT JOIN plants p ON p.plant_id = d.plant_id
+WHERE {_INVERTER_POWER}
+GROUP BY d.plant_id, d.sample_date
+"""
+PERSISTENT_DEAD_CHANNELS_SQL = TELEMETRY_SQL_CTES + _MERGED_SQL + f"""
+SELECT plant_id, role, column_name, count(*) AS n_days, min(sample_date) AS first_day, max(sample_date) AS last_day
+FROM daily
+WHERE ({_INVERTER_POWER})
+   OR (role = 'strings' AND contains(column_name, 'MPPT') AND contains(column_name, 'Normalized DC'))
+GROUP BY plant_id, role, column_name HAVING max(energy) <= 0.1
+"""
+INVERTER_DAILY_TEMPERATURE_SQL = TELEMETRY_SQL_CTES + _MERGED_SQL + """
+SELECT plant_id, split_part(column_name, ' -', 1) AS component, sample_date,
+       max(value) AS max_temp, avg(value) AS mean_temp, count(value) AS n_readings
+FROM merged WHERE role = 'inverters' AND contains(column_name, 'Temperature')
+GROUP BY plant_id, split_part(column_name, ' -', 1), sample_date
+"""
+HOURLY_POWER_PROFILE_SQL = TELEMETRY_SQL_CTES + _MERGED_SQL + f"""
+SELECT plant_id, split_part(column_name, ' -', 1) AS component, CAST(hour(sample_time) AS INTEGER) AS hour,
+       avg(value) AS mean_power, count(value) AS n_readings
+FROM merged WHERE {_INVERTER_POWER} AND value IS NOT NULL
+GROUP BY plant_id, split_part(column_name, ' -', 1), hour(sample_time)
+"""
+STUCK_TRACKERS_SQL = TELEMETRY_SQL_CTES + _MERGED_SQL + """
+SELECT plant_id, column_name, sample_date, count(value) AS n_readings, min(value) AS angle_min, max(value) AS angle_max
+FROM merged
+WHERE role = 'trackers' AND starts_with(column_name, 'TK_') AND value IS NOT NULL
+  AND CAST(sample_time AS TIME) BETWEEN TIME '09:00:00' AND TIME '15:00:00'
+GROUP BY plant_id, column_name, sample_date
+HAVING count(value) >= 12 AND max(value) - min(value) < 0.5
+"""
+SAMPLE_COMPLETENESS_SQL = TELEMETRY_SQL_CTES + """
+SELECT file_id, role, sample_date, count(*) AS n_samples,
+       count(DISTINCT sample_time) FILTER (WHERE minute(sample_time) % 5 = 0 AND second(sample_time) = 0
+                                            AND microsecond(sample_time) = 0) AS n_slots,
+       288 - count(DISTINCT sample_time) FILTER (WHERE minute(sample_time) % 5 = 0 AND second(sample_time) = 0
+                                                  AND microsecond(sample_time) = 0) AS missing_slots,
+       count(*) FILTER (WHERE NOT (minute(sample_time) % 5 = 0 AND second(sample_time) = 0
+                                   AND microsecond(sample_time) = 0)) AS n_off_grid,
+       count(*) - count(DISTINCT sample_time) AS n_repeated
+FROM kept_all GROUP BY file_id, role, sample_date
+"""
+OUT_OF_PERIOD_ROWS_SQL = TELEMETRY_SQL_CTES + """
+SELECT p.file_id, p.role, count(*) AS n_rows,
+       count(*) FILTER (WHERE CAST(p.sample_time AS DATE) < w.period_start) AS n_before,
+       count(*) FILTER (WHERE CAST(p.sample_time AS DATE) > w.period_end) AS n_after,
+       min(p.sample_time) AS first_time, max(p.sample_time) AS last_time
+FROM parsed p JOIN workbooks w ON w.file_id = p.file_id
+WHERE p.sample_time IS NOT NULL AND w.period_start IS NOT NULL AND w.period_end IS NOT NULL
+GROUP BY p.file_id, p.role
+"""
+REDELIVERED_DAYS_SQL = TELEMETRY_SQL_CTES + """
+, cov AS (SELECT DISTINCT k.file_id, w.plant_id, k.sample_date, w.received_at
+          FROM kept_all k JOIN workbooks w ON w.file_id = k.file_id)
+SELECT plant_id, sample_date, count(*) AS n_files, list_sort(list(file_id)) AS file_ids,
+       arg_max(file_id, (received_at, file_id)) AS latest_file_id
+FROM cov GROUP BY plant_id, sample_date HAVING count(*) >= 2
+"""
+HEADER_STYLE_CENSUS_SQL = TELEMETRY_SQL_CTES + """
+, flags AS (
+  SELECT file_id, bool_or(contains(column_name, 'PowerActive')) AS a,
+         bool_or(contains(column_name, 'INVC_') AND contains(column_name, 'Active Power')) AS b
+  FROM catalog WHERE role = 'inverters' GROUP BY file_id)
+SELECT w.plant_id, CASE WHEN coalesce(f.a, false) THEN 'A' WHEN coalesce(f.b, false) THEN 'B' ELSE 'none' END AS style,
+       count(*) AS n_files
+FROM workbooks w LEFT JOIN flags f ON f.file_id = w.file_id
+GROUP BY 1, 2
+"""
+TERMINAL_IMBALANCE_SQL = TELEMETRY_SQL_CTES + """
+SELECT a.file_id, a.column_name, a.energy AS energy_a, b.energy AS energy_b,
+       CASE WHEN greatest(abs(a.energy), abs(b.energy)) > 0
+            THEN abs(a.energy - b.energy) / greatest(abs(a.energy), abs(b.energy)) END AS imbalance
+FROM energy a JOIN energy b ON b.file_id = a.file_id AND b.role = 'strings' AND b.column_name = a.column_name || '.1'
+WHERE a.role = 'strings'
+"""

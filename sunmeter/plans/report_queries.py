@@ -125,3 +125,65 @@ SELECT file_id, column_name, energy FROM energy
 WHERE role = 'strings' AND contains(column_name, 'MPPT') AND contains(column_name, 'Normalized DC')
   AND energy <= 0.1
 """
+
+PARSE_SAMPLE_TIMES_SQL = TELEMETRY_SQL_CTES + "SELECT file_id, role, row_idx, raw_time, sample_time FROM parsed"
+QUARANTINE_BAD_TIME_ROWS_SQL = TELEMETRY_SQL_CTES + (
+    "SELECT file_id, role, sheet, row_idx, raw_time, raw_kind FROM parsed WHERE sample_time IS NULL")
+CLEAN_SAMPLES_SQL = TELEMETRY_SQL_CTES + "SELECT file_id, role, row_idx, sample_time, sample_date, seq FROM samples"
+UNPIVOT_READINGS_SQL = TELEMETRY_SQL_CTES + (
+    "SELECT file_id, role, row_idx, col_idx, sample_time, sample_date, value FROM readings")
+CHANNEL_ENERGY_SQL = TELEMETRY_SQL_CTES + "SELECT file_id, role, col_idx, column_name, energy FROM energy"
+LOW_GENERATION_INVERTERS_SQL = TELEMETRY_SQL_CTES + """
+SELECT file_id, column_name, energy FROM energy
+WHERE role = 'inverters' AND contains(column_name, 'PowerActive') AND energy <= 0.1
+"""
+LOW_GENERATION_COUNT_SQL = TELEMETRY_SQL_CTES + """
+SELECT l.file_id, CAST(count(e.file_id) AS BIGINT) AS n_low
+FROM (SELECT DISTINCT file_id FROM layout WHERE role = 'strings') l
+LEFT JOIN energy e ON e.file_id = l.file_id AND e.role = 'strings' AND contains(e.column_name, 'MPPT')
+     AND contains(e.column_name, 'Normalized DC') AND e.energy <= 0.1
+GROUP BY l.file_id
+"""
+_SUMMARY_SEL = """
+, sel AS (
+  SELECT file_id, role, col_idx, column_name, split_part(column_name, ' -', 1) AS component FROM catalog
+  WHERE (role = 'inverters' AND contains(column_name, 'INVC_') AND contains(column_name, 'Active Power'))
+     OR (role = 'strings' AND contains(column_name, 'STR_'))
+     OR (role = 'trackers' AND starts_with(column_name, 'TK_'))
+), comp AS (
+  SELECT s.file_id, s.role, s.component, arg_max(e.energy, s.col_idx) AS energy
+  FROM sel s JOIN energy e ON e.file_id = s.file_id AND e.role = s.role AND e.col_idx = s.col_idx
+  WHERE s.role IN ('inverters', 'strings')
+  GROUP BY s.file_id, s.role, s.component
+), avail AS (
+  SELECT s.file_id, s.role, s.col_idx, s.component,
+         100.0 * count(r.value) FILTER (WHERE r.value > 0) / nullif(count(r.file_id), 0) AS thr_pct,
+         100.0 * count(r.value) / nullif(count(r.file_id), 0) AS any_pct
+  FROM sel s JOIN chans c ON c.file_id = s.file_id AND c.role = s.role AND c.col_idx = s.col_idx
+  LEFT JOIN readings r ON r.file_id = s.file_id AND r.role = s.role AND r.col_idx = s.col_idx
+  GROUP BY s.file_id, s.role, s.col_idx, s.component
+)
+"""
+COMPONENT_ENERGY_SQL = TELEMETRY_SQL_CTES + _SUMMARY_SEL + "SELECT file_id, role, component, energy FROM comp"
+RANK_INVERTERS_SQL = TELEMETRY_SQL_CTES + _SUMMARY_SEL + """
+SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY energy DESC, component) AS INTEGER) AS position,
+       component, energy FROM comp WHERE role = 'inverters'
+"""
+RANK_STRINGS_SQL = TELEMETRY_SQL_CTES + _SUMMARY_SEL + """
+SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY energy DESC, component) AS INTEGER) AS position,
+       component, energy FROM comp WHERE role = 'strings'
+"""
+THRESHOLD_AVAILABILITY_SQL = TELEMETRY_SQL_CTES + _SUMMARY_SEL + (
+    "SELECT file_id, role, col_idx, component, thr_pct AS availability_pct FROM avail "
+    "WHERE role IN ('inverters', 'strings')")
+TRACKER_AVAILABILITY_SQL = TELEMETRY_SQL_CTES + _SUMMARY_SEL + (
+    "SELECT file_id, col_idx, component, any_pct AS availability_pct FROM avail WHERE role = 'trackers'")
+MEAN_AVAILABILITY_SQL = TELEMETRY_SQL_CTES + _SUMMARY_SEL + (
+    "SELECT file_id, role, avg(thr_pct) AS mean_pct FROM avail WHERE role IN ('inverters', 'strings') "
+    "GROUP BY file_id, role")
+ROW_COUNTS_SQL = TELEMETRY_SQL_CTES + """
+SELECT f.file_id, rl.role, CAST(count(s.file_id) AS BIGINT) AS n_rows
+FROM (SELECT DISTINCT file_id FROM sheet_rows) f CROSS JOIN (VALUES ('inverters'), ('strings'), ('trackers')) rl(role)
+LEFT JOIN samples s ON s.file_id = f.file_id AND s.role = rl.role
+GROUP BY f.file_id, rl.role
+"""

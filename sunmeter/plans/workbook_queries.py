@@ -10,7 +10,7 @@ from sunmeter.functions.headers import DEFAULT_UNITS
 from sunmeter.operators import catalog as cat
 from sunmeter.operators import profiling as prof
 from sunmeter.operators import selection as sel
-from sunmeter.plans.telemetry import Telemetry, open_telemetry
+from sunmeter.plans.telemetry import TELEMETRY_SQL_CTES, Telemetry, open_telemetry
 
 
 def list_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +124,79 @@ def preview_records(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
 def workbook_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per workbook sheet: status, numbered column names, types and first records."""
     return prof.workbook_profile(open_telemetry(spark, folder).sheet_rows)
+
+
+# Reference SQL (DuckDB) over the shared cleaning CTEs, one per query above.
+LIST_SHEETS_SQL = TELEMETRY_SQL_CTES + "SELECT file_id, sheet_idx, sheet FROM sheets"
+RESOLVE_SHEET_ROLES_SQL = TELEMETRY_SQL_CTES + "SELECT file_id, role, sheet_idx, sheet FROM roles"
+NUMBER_DUPLICATE_HEADERS_SQL = TELEMETRY_SQL_CTES + (
+    "SELECT file_id, sheet_idx, col_idx, header, column_name FROM numbered")
+LABEL_TERMINALS_SQL = TELEMETRY_SQL_CTES + "SELECT file_id, sheet_idx, col_idx, column_name, terminal FROM termed"
+CANONICAL_HEADERS_SQL = TELEMETRY_SQL_CTES + (
+    "SELECT file_id, sheet_idx, col_idx, column_name, canonical_name FROM canon")
+CHANNEL_CATALOG_SQL = TELEMETRY_SQL_CTES + (
+    "SELECT file_id, sheet_idx, sheet, role, col_idx, header, column_name, terminal, canonical_name, component "
+    "FROM catalog")
+COMPONENT_IDS_SQL = TELEMETRY_SQL_CTES + "SELECT file_id, sheet_idx, col_idx, column_name, component FROM catalog"
+MPPT_LABELS_SQL = TELEMETRY_SQL_CTES + (
+    "SELECT file_id, col_idx, canonical_name, string_split(canonical_name, ' - ')[2] AS label "
+    "FROM catalog WHERE role = 'strings'")
+STRING_LABELS_SQL = TELEMETRY_SQL_CTES + (
+    "SELECT file_id, col_idx, column_name, "
+    "split_part(substr(column_name, strpos(column_name, '_STR_') + 5), ' -', 1) AS label "
+    "FROM catalog WHERE role = 'strings' AND contains(column_name, '_STR_')")
+HEADER_LISTING_SQL = TELEMETRY_SQL_CTES + "SELECT file_id, col_idx, column_name FROM catalog WHERE role = 'inverters'"
+SEARCH_CHANNELS_SQL = TELEMETRY_SQL_CTES + (
+    "SELECT file_id, col_idx, column_name FROM catalog WHERE role = 'strings' AND contains(lower(column_name), 'mppt')")
+SELECT_FLEET_MPPT_SQL = TELEMETRY_SQL_CTES + (
+    "SELECT file_id, col_idx, column_name FROM catalog WHERE role = 'strings' "
+    "AND contains(column_name, 'MPPT') AND contains(column_name, 'Normalized DC')")
+SELECT_INVERTER_METRICS_SQL = TELEMETRY_SQL_CTES + """
+SELECT file_id, col_idx, canonical_name, 'power' AS metric FROM catalog
+WHERE role = 'inverters' AND contains(canonical_name, 'PowerActive')
+UNION ALL SELECT file_id, col_idx, canonical_name, 'temperature' FROM catalog
+WHERE role = 'inverters' AND contains(canonical_name, 'Temperature')
+UNION ALL SELECT file_id, col_idx, canonical_name, 'voltage' FROM catalog
+WHERE role = 'inverters' AND contains(canonical_name, 'Voltage')
+"""
+SELECT_SUMMARY_CHANNELS_SQL = TELEMETRY_SQL_CTES + """
+SELECT file_id, role, col_idx, column_name FROM catalog
+WHERE (role = 'inverters' AND contains(column_name, 'INVC_') AND contains(column_name, 'Active Power'))
+   OR (role = 'strings' AND contains(column_name, 'STR_'))
+   OR (role = 'trackers' AND starts_with(column_name, 'TK_'))
+"""
+SELECT_UNIT_MPPT_SQL = TELEMETRY_SQL_CTES + """
+SELECT c.file_id, u.unit, c.col_idx, c.canonical_name
+FROM catalog c, (SELECT lpad(CAST(i AS VARCHAR), 2, '0') AS unit FROM range(1, 10) r(i)) u
+WHERE c.role = 'strings' AND starts_with(c.canonical_name, 'INV' || u.unit || ' - MPPT')
+  AND contains(c.canonical_name, 'Normalized DC')
+"""
+SELECT_UNIT_TRACKERS_SQL = TELEMETRY_SQL_CTES + """
+SELECT c.file_id, u.unit, c.col_idx, c.canonical_name
+FROM catalog c, (SELECT lpad(CAST(i AS VARCHAR), 2, '0') AS unit FROM range(1, 10) r(i)) u
+WHERE c.role = 'trackers' AND starts_with(c.canonical_name, 'TK_' || u.unit)
+"""
+DUPLICATE_HEADER_AUDIT_SQL = TELEMETRY_SQL_CTES + (
+    "SELECT file_id, sheet, col_idx, column_name FROM numbered "
+    "WHERE ends_with(column_name, '.1') OR ends_with(column_name, '.2')")
+PREVIEW_ROWS_SQL = (
+    "SELECT file_id, sheet, sheet_idx, row_idx, cells FROM sheet_rows WHERE row_idx BETWEEN 1 AND 5")
+INGEST_STATUS_SQL = TELEMETRY_SQL_CTES + """
+, files AS (SELECT DISTINCT file_id FROM sheet_rows),
+  file_err AS (SELECT DISTINCT file_id FROM sheet_rows WHERE sheet_idx IS NULL AND error IS NOT NULL),
+  sheet_err AS (SELECT DISTINCT file_id, sheet_idx FROM sheet_rows WHERE sheet_idx IS NOT NULL AND error IS NOT NULL),
+  sheet_data AS (SELECT DISTINCT file_id, sheet_idx FROM sheet_rows WHERE row_idx >= 1),
+  sheet_time AS (SELECT DISTINCT file_id, sheet_idx FROM hdr WHERE header = 'sample_time')
+SELECT f.file_id, rl.role,
+  CASE WHEN fe.file_id IS NOT NULL OR se.file_id IS NOT NULL THEN 'unreadable'
+       WHEN r.sheet_idx IS NULL THEN 'missing_sheet'
+       WHEN sd.file_id IS NULL THEN 'empty'
+       WHEN st.file_id IS NULL THEN 'no_time_column'
+       ELSE 'ok' END AS status
+FROM files f CROSS JOIN (VALUES ('inverters'), ('strings'), ('trackers')) rl(role)
+LEFT JOIN file_err fe ON fe.file_id = f.file_id
+LEFT JOIN roles r ON r.file_id = f.file_id AND r.role = rl.role
+LEFT JOIN sheet_err se ON se.file_id = f.file_id AND se.sheet_idx = r.sheet_idx
+LEFT JOIN sheet_data sd ON sd.file_id = f.file_id AND sd.sheet_idx = r.sheet_idx
+LEFT JOIN sheet_time st ON st.file_id = f.file_id AND st.sheet_idx = r.sheet_idx
+"""
