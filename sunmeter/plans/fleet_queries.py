@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunmeter.operators import cleaning, fleet
 from sunmeter.operators import selection as sel
 from sunmeter.plans.telemetry import TELEMETRY_SQL_CTES, Telemetry, open_telemetry
-from sunmeter.session import fresh_location
+from sunmeter.session import checkpoint_root, fresh_location
 from sunmeter.sources import store
 
 
@@ -82,6 +82,7 @@ def redelivered_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Files linked, directly or transitively, by common plant days."""
+    checkpoint_root(spark)
     t = open_telemetry(spark, folder)
     return fleet.delivery_groups(t.samples(days=None), t.workbooks)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sunmeter.session import checkpoint_root
 from sunmeter.sources.store import read_if_exists
 from sunmeter.sources.workbooks import decode_workbooks
 
@@ -53,6 +54,7 @@ def start_incremental_ingest(files: DataFrame, table: str, checkpoint: str,
     ``table`` holds ``rows`` (decoded sheet rows, one folder per batch) and
     ``files`` (path and content digest of decoded files).
     """
+    checkpoint_root(files.sparkSession)
     writer = (files.writeStream.foreachBatch(_decode_batch(table))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
