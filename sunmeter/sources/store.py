@@ -24,9 +24,13 @@ def read_if_exists(spark: SparkSession, location: str) -> DataFrame | None:
 
 def write_readings(readings: DataFrame, location: str) -> DataFrame:
     """Write long readings partitioned by role and sample_date; re-running
-    replaces exactly the partitions it writes.  Returns the stored table."""
-    (readings.repartition("role", "sample_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    replaces exactly the partitions it writes.  Returns the stored table.
+
+    There is no shuffle before the write: each task writes its own files into
+    the folders of the days it holds, so one busy day is spread over as many
+    tasks as hold it instead of landing in a single task.
+    """
+    (readings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("role", "sample_date").parquet(location))
     return readings.sparkSession.read.parquet(location)
 
