@@ -189,9 +189,11 @@ def tracker_power_correlation(aligned: DataFrame) -> DataFrame:
     stats = (aligned.where(F.col("mppt").isNotNull() & F.col("tracker").isNotNull())
              .groupBy("file_id", "unit", "mppt", "tracker")
              .agg(F.count_if(both).alias("n_pairs"), F.covar_pop(p, a).alias("_cov"),
-                  F.stddev_pop(p).alias("_sp"), F.stddev_pop(a).alias("_sa")))
-    # Pearson r = cov / (sd_p * sd_a); a constant side has sd 0 and no correlation.
+                  F.stddev_pop(p).alias("_sp"), F.stddev_pop(a).alias("_sa"),
+                  F.min(p).alias("_p0"), F.max(p).alias("_p1"), F.min(a).alias("_a0"), F.max(a).alias("_a1")))
+    # Pearson r = cov / (sd_p * sd_a).  A constant side is detected exactly
+    # (min equals max), since its computed deviation may carry rounding noise.
     r = F.try_divide(F.col("_cov"), F.col("_sp") * F.col("_sa"))
-    ok = (F.col("n_pairs") >= 3) & (F.col("_sp") > 0) & (F.col("_sa") > 0)
+    ok = (F.col("n_pairs") >= 3) & (F.col("_p0") < F.col("_p1")) & (F.col("_a0") < F.col("_a1"))
     return stats.select("file_id", "unit", "mppt", "tracker", "n_pairs",
                         F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))
