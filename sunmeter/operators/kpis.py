@@ -96,7 +96,9 @@ def component_energy(energy: DataFrame, summary_channels: DataFrame, on_collisio
 def rank_components(component_energy_df: DataFrame, role: str) -> DataFrame:
     """Components of one role ranked per file by energy, highest first, ties
     by component.  Columns: file_id, position, component, energy."""
-    w = Window.partitionBy("file_id").orderBy(F.col("energy").desc(), F.col("component").asc())
+    # Energies equal up to summation order are ties: rank on the value rounded
+    # to 1e-9 so the order does not depend on how partial sums were combined.
+    w = Window.partitionBy("file_id").orderBy(F.round("energy", 9).desc(), F.col("component").asc())
     return (component_energy_df.where(F.col("role") == role)
             .select("file_id", F.row_number().over(w).cast("int").alias("position"), "component", "energy"))
 

@@ -232,3 +232,42 @@ SELECT a.file_id, a.column_name, a.energy AS energy_a, b.energy AS energy_b,
 FROM energy a JOIN energy b ON b.file_id = a.file_id AND b.role = 'strings' AND b.column_name = a.column_name || '.1'
 WHERE a.role = 'strings'
 """
+STREAM_LOW_GENERATION_ALERTS_SQL = TELEMETRY_SQL_CTES + _MERGED_SQL + f"""
+SELECT plant_id, role, column_name, sample_date, energy FROM daily
+WHERE energy <= 0.1 AND (({_INVERTER_POWER})
+   OR (role = 'strings' AND contains(column_name, 'MPPT') AND contains(column_name, 'Normalized DC')))
+"""
+PEER_UNDERPERFORMING_STRINGS_SQL = TELEMETRY_SQL_CTES + """
+, m AS (SELECT file_id, column_name, split_part(column_name, ' -', 1) AS inverter, energy FROM energy
+        WHERE role = 'strings' AND contains(column_name, 'MPPT') AND contains(column_name, 'Normalized DC')),
+  peers AS (SELECT file_id, inverter, median(energy) AS peer_median FROM m GROUP BY file_id, inverter
+            HAVING count(*) >= 3)
+SELECT m.file_id, m.column_name, m.inverter, m.energy, p.peer_median,
+       CASE WHEN p.peer_median > 0 THEN m.energy / p.peer_median END AS ratio,
+       CASE WHEN p.peer_median > 0 THEN m.energy / p.peer_median < 0.5 END AS low
+FROM m JOIN peers p ON p.file_id = m.file_id AND p.inverter = m.inverter
+"""
+INSPECTED_COMPONENT_ENERGY_SQL = TELEMETRY_SQL_CTES + _MERGED_SQL + f"""
+, keys AS (
+  SELECT DISTINCT w.plant_id, c.role, c.column_name, upper(CASE
+      WHEN c.role = 'inverters' AND (contains(c.column_name, 'PowerActive')
+           OR (contains(c.column_name, 'INVC_') AND contains(c.column_name, 'Active Power')))
+        THEN split_part(c.canonical_name, ' -', 1)
+      WHEN c.role = 'strings' AND contains(c.column_name, 'MPPT') AND contains(c.column_name, 'Normalized DC')
+        THEN split_part(c.canonical_name, ' -', 1) || ' - ' || string_split(c.canonical_name, ' - ')[2]
+      WHEN c.role = 'strings' AND starts_with(c.column_name, 'INVC_') AND contains(c.column_name, '_STR')
+        THEN split_part(c.column_name, ' -', 1)
+      WHEN c.role = 'trackers' AND starts_with(c.column_name, 'TK_') THEN split_part(c.canonical_name, ' -', 1)
+    END) AS key
+  FROM catalog c JOIN workbooks w ON w.file_id = c.file_id),
+  matched AS (SELECT i.inspection_id, i.plant_id, i.inspected_at, k.role, k.column_name
+              FROM inspections i JOIN keys k ON k.plant_id = i.plant_id AND k.key = upper(trim(i.component))),
+  nch AS (SELECT inspection_id, count(DISTINCT (role, column_name)) AS n FROM matched GROUP BY inspection_id),
+  before AS (SELECT m.inspection_id, count(DISTINCT d.sample_date) AS n_days, sum(d.energy) AS energy
+             FROM matched m JOIN daily d ON d.plant_id = m.plant_id AND d.role = m.role AND d.column_name = m.column_name
+             WHERE d.sample_date < CAST(m.inspected_at AS DATE) GROUP BY m.inspection_id)
+SELECT i.inspection_id, i.plant_id, i.component, coalesce(n.n, 0) AS n_channels, coalesce(b.n_days, 0) AS n_days,
+       CASE WHEN coalesce(b.n_days, 0) > 0 THEN b.energy END AS energy, i.fault
+FROM inspections i LEFT JOIN nch n ON n.inspection_id = i.inspection_id
+LEFT JOIN before b ON b.inspection_id = i.inspection_id
+"""

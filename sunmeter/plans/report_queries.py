@@ -166,11 +166,11 @@ _SUMMARY_SEL = """
 """
 COMPONENT_ENERGY_SQL = TELEMETRY_SQL_CTES + _SUMMARY_SEL + "SELECT file_id, role, component, energy FROM comp"
 RANK_INVERTERS_SQL = TELEMETRY_SQL_CTES + _SUMMARY_SEL + """
-SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY energy DESC, component) AS INTEGER) AS position,
+SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY round(energy, 9) DESC, component) AS INTEGER) AS position,
        component, energy FROM comp WHERE role = 'inverters'
 """
 RANK_STRINGS_SQL = TELEMETRY_SQL_CTES + _SUMMARY_SEL + """
-SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY energy DESC, component) AS INTEGER) AS position,
+SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY round(energy, 9) DESC, component) AS INTEGER) AS position,
        component, energy FROM comp WHERE role = 'strings'
 """
 THRESHOLD_AVAILABILITY_SQL = TELEMETRY_SQL_CTES + _SUMMARY_SEL + (
@@ -187,3 +187,29 @@ FROM (SELECT DISTINCT file_id FROM sheet_rows) f CROSS JOIN (VALUES ('inverters'
 LEFT JOIN samples s ON s.file_id = f.file_id AND s.role = rl.role
 GROUP BY f.file_id, rl.role
 """
+_LOW_COUNT = """
+, lowcount AS (
+  SELECT l.file_id, CAST(count(e.file_id) AS BIGINT) AS n_low
+  FROM (SELECT DISTINCT file_id FROM layout WHERE role = 'strings') l
+  LEFT JOIN energy e ON e.file_id = l.file_id AND e.role = 'strings' AND contains(e.column_name, 'MPPT')
+       AND contains(e.column_name, 'Normalized DC') AND e.energy <= 0.1
+  GROUP BY l.file_id)
+"""
+LOW_GENERATION_AUDIT_SQL = TELEMETRY_SQL_CTES + _LOW_COUNT + """
+SELECT e.file_id, e.role, e.column_name, e.energy, coalesce(c.n_low, 0) AS n_low_strings
+FROM energy e LEFT JOIN lowcount c ON c.file_id = e.file_id
+WHERE e.energy <= 0.1 AND ((e.role = 'inverters' AND contains(e.column_name, 'PowerActive'))
+   OR (e.role = 'strings' AND contains(e.column_name, 'MPPT') AND contains(e.column_name, 'Normalized DC')))
+"""
+PLANT_SUMMARY_REPORT_SQL = TELEMETRY_SQL_CTES + _SUMMARY_SEL + """
+SELECT file_id, CASE role WHEN 'inverters' THEN 'inverter_energy' ELSE 'string_energy' END AS section,
+       CAST(row_number() OVER (PARTITION BY file_id, role ORDER BY round(energy, 9) DESC, component) AS INTEGER) AS position,
+       component, energy AS value FROM comp
+UNION ALL
+SELECT file_id, CASE role WHEN 'inverters' THEN 'inverter_availability' WHEN 'strings' THEN 'string_availability'
+                          ELSE 'tracker_availability' END,
+       CAST(row_number() OVER (PARTITION BY file_id, role ORDER BY col_idx) AS INTEGER), component,
+       CASE WHEN role = 'trackers' THEN any_pct ELSE thr_pct END FROM avail
+UNION ALL
+SELECT file_id, 'inverter_mean_availability', 1, NULL, avg(thr_pct) FROM avail WHERE role = 'inverters' GROUP BY file_id
+"""

@@ -200,3 +200,18 @@ LEFT JOIN sheet_err se ON se.file_id = f.file_id AND se.sheet_idx = r.sheet_idx
 LEFT JOIN sheet_data sd ON sd.file_id = f.file_id AND sd.sheet_idx = r.sheet_idx
 LEFT JOIN sheet_time st ON st.file_id = f.file_id AND st.sheet_idx = r.sheet_idx
 """
+PROFILE_TYPES_SQL = TELEMETRY_SQL_CTES + """
+, first_rows AS (SELECT file_id, sheet_idx, row_idx, kinds FROM sheet_rows WHERE row_idx BETWEEN 1 AND 5),
+  k AS (SELECT n.file_id, n.sheet, n.sheet_idx, n.col_idx, n.column_name, f.row_idx,
+               CASE WHEN f.row_idx IS NOT NULL THEN coalesce(f.kinds[n.col_idx + 1], 'blank') END AS kind
+        FROM numbered n LEFT JOIN first_rows f ON f.file_id = n.file_id AND f.sheet_idx = n.sheet_idx)
+SELECT file_id, sheet, col_idx, column_name,
+  CASE WHEN count(row_idx) > 0 AND bool_and(kind = 'int') THEN 'int64'
+       WHEN coalesce(bool_and(kind IN ('int', 'float', 'blank')), true)
+            AND (count(row_idx) = 0 OR bool_or(kind IN ('float', 'blank'))) THEN 'float64'
+       WHEN coalesce(bool_and(kind IN ('datetime', 'blank')), true) AND coalesce(bool_or(kind = 'datetime'), false)
+            THEN 'datetime64[ns]'
+       WHEN count(row_idx) > 0 AND bool_and(kind = 'bool') THEN 'bool'
+       ELSE 'object' END AS dtype
+FROM k GROUP BY file_id, sheet, sheet_idx, col_idx, column_name
+"""
