@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunmeter.operators import cleaning, fleet
+from sunmeter.operators import fleet
 from sunmeter.operators import selection as sel
 from sunmeter.plans.telemetry import TELEMETRY_SQL_CTES, Telemetry, open_telemetry
 from sunmeter.session import checkpoint_root, fresh_location

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sunmeter.operators import catalog as cat
 from sunmeter.operators import cleaning
 from sunmeter.operators.cleaning import DEFAULT_DAYS
-from sunmeter.plans.telemetry import Telemetry, open_telemetry
+from sunmeter.plans.telemetry import open_telemetry
 from sunmeter.session import fresh_location
 from sunmeter.sources import store, workbooks
 

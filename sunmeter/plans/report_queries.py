@@ -11,7 +11,7 @@ from sunmeter.operators import catalog as cat
 from sunmeter.operators import cleaning, kpis
 from sunmeter.operators import selection as sel
 from sunmeter.operators.cleaning import DEFAULT_DAYS
-from sunmeter.plans.telemetry import TELEMETRY_SQL_CTES, Telemetry, open_telemetry
+from sunmeter.plans.telemetry import TELEMETRY_SQL_CTES, open_telemetry
 
 
 def parse_sample_times(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,14 +35,19 @@ _OPEN: dict[tuple, "Telemetry"] = {}
 
 
 def input_fingerprint(spark: SparkSession, folder: str, names: Iterable[str] = SOURCE_TABLES) -> str:
-    """Digest of the paths, sizes and modification times of the input files."""
+    """Digest of the paths, sizes and modification times of the input files.
+
+    Computed as an order-independent aggregate on the executors (file count,
+    total size, latest time and a sum of per-file hashes), so only one row
+    reaches the Spark driver however many files a table has.
+    """
     paths = [f"{folder.rstrip('/')}/{n}.parquet" for n in names]
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-               .select("path", "modificationTime", "length").orderBy("path").collect())
-    digest = hashlib.sha256()
-    for row in listing:
-        digest.update(f"{row['path']}|{row['modificationTime']}|{row['length']}\n".encode())
-    return digest.hexdigest()
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select("path", "modificationTime", "length"))
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"),
+                    F.max("modificationTime").alias("latest"),
+                    F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")).alias("h")).first()
+    return hashlib.sha256(f"{row['n']}|{row['size']}|{row['latest']}|{row['h']}".encode()).hexdigest()
 
 
 def open_telemetry(spark: SparkSession, folder: str) -> "Telemetry":

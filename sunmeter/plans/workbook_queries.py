@@ -10,7 +10,7 @@ from sunmeter.functions.headers import DEFAULT_UNITS
 from sunmeter.operators import catalog as cat
 from sunmeter.operators import profiling as prof
 from sunmeter.operators import selection as sel
-from sunmeter.plans.telemetry import TELEMETRY_SQL_CTES, Telemetry, open_telemetry
+from sunmeter.plans.telemetry import TELEMETRY_SQL_CTES, open_telemetry
 
 
 def list_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,46 +58,57 @@ def channel_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def component_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Equipment identifier of every channel: its name before the first ' -'."""
     return sel.component_ids(open_telemetry(spark, folder).catalog)
 
 
 def mppt_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """MPPT and string label, with terminal letter, of every repaired strings-sheet name."""
     return sel.mppt_labels(open_telemetry(spark, folder).catalog)
 
 
 def string_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """String number of every current channel named '..._STR_<n> - ...'."""
     return sel.string_labels(open_telemetry(spark, folder).catalog)
 
 
 def header_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Column names of each workbook's inverters sheet in column order, time column included."""
     return sel.header_listing(open_telemetry(spark, folder).catalog)
 
 
 def search_channels(spark: SparkSession, folder: str, text: str = "mppt", role: str = "strings") -> DataFrame:
+    """Channels of one role whose name contains a text, ignoring case."""
     return sel.search_channels(open_telemetry(spark, folder).catalog, text, role)
 
 
 def select_fleet_mppt(spark: SparkSession, folder: str) -> DataFrame:
+    """Every MPPT normalized-power channel of every strings sheet."""
     return sel.select_fleet_mppt(open_telemetry(spark, folder).catalog)
 
 
 def select_inverter_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Inverter channels classed as power, temperature or voltage by name."""
     return sel.select_inverter_metrics(open_telemetry(spark, folder).catalog)
 
 
 def select_summary_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Channels the summary report uses: inverter active power, strings, trackers."""
     return sel.select_summary_channels(open_telemetry(spark, folder).catalog)
 
 
 def select_unit_mppt(spark: SparkSession, folder: str, units: Sequence[str] = DEFAULT_UNITS) -> DataFrame:
+    """MPPT normalized-power channels of each selected inverter unit."""
     return sel.select_unit_mppt(open_telemetry(spark, folder).catalog, units)
 
 
 def select_unit_trackers(spark: SparkSession, folder: str, units: Sequence[str] = DEFAULT_UNITS) -> DataFrame:
+    """Tracker channels of each selected unit (prefix 'TK_<unit>')."""
     return sel.select_unit_trackers(open_telemetry(spark, folder).catalog, units)
 
 
 def select_unit_currents(spark: SparkSession, folder: str, units: Sequence[str] = DEFAULT_UNITS) -> DataFrame:
+    """String current channels of each selected unit (prefix 'INVC_<unit>_STR')."""
     return sel.select_unit_currents(open_telemetry(spark, folder).catalog, units)
 
 

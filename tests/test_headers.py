@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from sunmeter.functions.headers import component_id, mppt_label, normalize_mppt_token, string_label
 from sunmeter.operators import catalog as cat
 from sunmeter.operators import profiling

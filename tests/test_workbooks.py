@@ -6,8 +6,6 @@ from __future__ import annotations
 import io
 import zipfile
 
-import pytest
-
 from sunmeter.sources.workbooks import decode_workbooks
 from sunmeter.streaming import ingest
 
