@@ -11,7 +11,9 @@ from sunmeter.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(app_name="sunmeter-tests", master="local[4]", shuffle_partitions=8)
+    # Local mode runs every task inside the one driver JVM, so it gets the heap.
+    session = build_session(app_name="sunmeter-tests", master="local[4]", shuffle_partitions=8,
+                            extra_conf={"spark.driver.memory": "8g"})
     yield session
     session.stop()
 
