@@ -28,8 +28,11 @@ def list_sheets(sheet_rows: DataFrame) -> DataFrame:
     Columns: file_id, sheet_idx, sheet.  File-level error rows (NULL
     sheet_idx) give nothing.
     """
+    # The name is taken from any row that carries it (a set per sheet, kept by
+    # a hash aggregate); a sheet whose rows all lack a name is listed with NULL.
     return (sheet_rows.where(F.col("sheet_idx").isNotNull())
-            .select("file_id", "sheet_idx", "sheet").distinct())
+            .groupBy("file_id", "sheet_idx")
+            .agg(F.array_min(F.collect_set("sheet")).alias("sheet")))
 
 
 def resolve_sheet_roles(sheets: DataFrame, role_aliases: DataFrame) -> DataFrame:
@@ -49,11 +52,16 @@ def resolve_sheet_roles(sheets: DataFrame, role_aliases: DataFrame) -> DataFrame
 
 
 def header_cells(sheet_rows: DataFrame) -> DataFrame:
-    """One row per header position: file_id, sheet_idx, sheet, col_idx, header."""
+    """One row per header position: file_id, sheet_idx, sheet, col_idx, header.
+
+    The sheet name comes from ``list_sheets``, so a header row that lacks it
+    still carries the sheet's name.
+    """
+    names = list_sheets(sheet_rows)
     return (sheet_rows.where(F.col("row_idx") == 0)
-            .select("file_id", "sheet_idx", "sheet",
-                    F.posexplode("cells").alias("col_idx", "header"))
-            .withColumn("col_idx", F.col("col_idx").cast("int")))
+            .select("file_id", "sheet_idx", F.posexplode("cells").alias("col_idx", "header"))
+            .join(names, ["file_id", "sheet_idx"])
+            .select("file_id", "sheet_idx", "sheet", F.col("col_idx").cast("int").alias("col_idx"), "header"))
 
 
 def number_duplicate_headers(headers: DataFrame) -> DataFrame:

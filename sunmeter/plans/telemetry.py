@@ -170,9 +170,10 @@ roles AS (
   WHERE rn = 1
 ),
 hdr AS (
-  SELECT file_id, sheet_idx, sheet, CAST(i - 1 AS INTEGER) AS col_idx, cells[i] AS header
-  FROM (SELECT file_id, sheet_idx, sheet, cells, unnest(generate_series(1, len(cells))) AS i
-        FROM sheet_rows WHERE row_idx = 0)
+  SELECT h.file_id, h.sheet_idx, s.sheet, CAST(h.i - 1 AS INTEGER) AS col_idx, h.cells[h.i] AS header
+  FROM (SELECT file_id, sheet_idx, cells, unnest(generate_series(1, len(cells))) AS i
+        FROM sheet_rows WHERE row_idx = 0) h
+  JOIN sheets s ON s.file_id = h.file_id AND s.sheet_idx = h.sheet_idx
 ),
 named AS (
   SELECT *, coalesce(header, 'Unnamed: ' || CAST(col_idx AS VARCHAR)) AS nm FROM hdr
