@@ -61,14 +61,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for one run of a job."""
     return f"{checkpoint_root(spark)}/sunmeter/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(location: str) -> str:
-    """File-system path of a ``file:`` location (for local listing only)."""
-    return location[len("file:"):] if location.startswith("file:") else location
-
-
-def is_local(location: str) -> bool:
-    return "://" not in location or location.startswith("file:")
-
-
