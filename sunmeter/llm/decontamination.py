@@ -43,35 +43,33 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
                 s -> slice(words, s, {WINDOW_WORDS}))""")).alias("window")).distinct())
 
 
-def _places(docs: DataFrame, width: int) -> DataFrame:
-    """Every shingle of every document: ``row`` (a hash of id and text), the
-    shingle's place ``at`` (from 0) and ``shingle``.  The words stay behind, as
-    each of these many rows would carry a copy of them."""
-    words = docs.select(F.xxhash64("doc_id", "text").alias("row"), _words().alias("words"))
-    return (words.withColumn("shingles", F.expr(_shingles("words", width))).drop("words")
-            # The outer form, since Spark would compute the plain form's array twice to skip empty ones.
-            .select("row", F.posexplode_outer("shingles").alias("at", "shingle")))
-
-
-def _rarest_shingles(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
-    """Each window with its rarest shingle and that shingle's place in it.
-
-    Shingles are counted over all documents.  Columns: window, shingle, offset.
+def _marked_documents(docs: DataFrame, shingles: DataFrame, width: int) -> DataFrame:
+    """Where the benchmark's shingles stand in documents, from one scan.
+
+    One row per document and place: ``row`` (a hash of id and text),
+    ``doc_id``, ``n_words``, ``at`` (from 0) and ``shingle``; and one row per
+    document whose ``shingle`` is null.  All letters are lower-cased here, not
+    just A-Z, which is faster and only adds candidates.  The words themselves
+    stay behind: each of these many rows would carry a copy of them.
     """
-    placed = windows.select("window", F.posexplode(F.expr(_shingles("window", width))).alias("offset", "shingle"))
-    counts = [_places(docs, width).join(F.broadcast(block.select("shingle").distinct()), "shingle")
-              .groupBy("shingle").agg(F.count(F.lit(1)).alias("n")) for block in _blocks(placed)]
-    counted = placed.join(_union(counts), "shingle", "left").fillna(0, ["n"])
-    return (counted.groupBy("window").agg(F.min(F.struct("n", "offset", "shingle")).alias("rarest"))
-            .select("window", "rarest.shingle", "rarest.offset"))
-
-
-def _blocks(rows: DataFrame) -> list[DataFrame]:
-    """Split rows with a ``shingle`` into blocks small enough to broadcast."""
-    n = -(-rows.count() // BLOCK_ROWS)
-    if n <= 1:
-        return [rows]
-    return [rows.where(F.pmod(F.xxhash64("shingle"), F.lit(n)) == k) for k in range(n)]
+    text = F.lower(F.coalesce("text", F.lit("")))
+    words = F.array_remove(F.split(text, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+    places = (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), words.alias("words"))
+              .withColumn("n_words", F.size("words"))
+              .withColumn("shingles", F.expr(f"concat({_shingles('words', width)}, array(cast(null as bigint)))"))
+              # The outer form, since Spark would compute the plain form's array twice to skip empty ones.
+              .select("doc_id", "row", "n_words", F.posexplode_outer("shingles").alias("at", "shingle")))
+    known = shingles.select(F.col("shingle").alias("known")).distinct()
+    parts = [places.join(F.broadcast(block), F.col("shingle") == F.col("known"), "left")
+             .where("known IS NOT NULL" if k else "known IS NOT NULL OR shingle IS NULL").drop("known")
+             for k, block in enumerate(_blocks(known, "known"))]
+    return _union(parts)
+
+
+def _blocks(rows: DataFrame, key: str) -> list[DataFrame]:
+    """Split rows into blocks small enough to broadcast."""
+    n = max(1, -(-rows.count() // BLOCK_ROWS))
+    return [rows] if n == 1 else [rows.where(F.pmod(F.xxhash64(key), F.lit(n)) == k) for k in range(n)]
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -81,39 +79,67 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return whole
 
 
-def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Every place where a window stands in a document: row, start, window."""
-    candidates = []
+def _candidates(marks: DataFrame, placed: DataFrame) -> DataFrame:
+    """Places of the windows' rarest shingles: row, start (from 1), window.
+
+    ``placed`` lists every shingle of every window with its offset.
+    """
+    counts = marks.where("shingle IS NOT NULL").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    rarest = (placed.join(counts, "shingle").groupBy("window")
+              .agg(F.min(F.struct("n", "offset", "shingle")).alias("rarest"), F.count(F.lit(1)).alias("n_found"))
+              # A window with a shingle that no document has stands nowhere.
+              .join(placed.groupBy("window").agg(F.count(F.lit(1)).alias("n_shingles")), "window")
+              .where("n_found = n_shingles").select("window", "rarest.shingle", "rarest.offset"))
+    start = F.col("at") - F.col("offset") + 1
+    fits = (start >= 1) & (start + F.size("window") <= F.col("n_words") + 1)
+    return marks.join(broadcast_if_small(rarest, row_bytes=300), "shingle").where(fits).select(
+        "row", start.alias("start"), "window")
+
+
+def mark_benchmark(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scan the documents for the windows' shingles.
+
+    Returns the documents (row, doc_id, n_words) and the candidate places of
+    windows in them (row, start, window), both stored.
+    """
     sized = windows.withColumn("width", F.least(F.size("window"), F.lit(SHINGLE_WORDS)))
-    for width in sorted(r.width for r in sized.select("width").distinct().collect()):
-        rarest = stored(_rarest_shingles(docs, sized.where(F.col("width") == width).select("window"), width),
-                        "benchmark-windows")
-        candidates += [_places(docs, width).join(F.broadcast(block), "shingle").where("at >= offset")
-                       .select("row", (F.col("at") - F.col("offset") + 1).alias("start"), "window")
-                       for block in _blocks(rarest)]
-    if not candidates:
-        return docs.sparkSession.createDataFrame([], "row long, start int, window array<string>")
-    places = stored(_union(candidates).distinct().groupBy(F.col("row").alias("_row"))
-                    .agg(F.collect_list(F.struct("start", "window")).alias("places")), "window-candidates")
-    words = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(
-        broadcast_if_small(places, row_bytes=64, extra_bytes=F.size("places") * 200), F.col("row") == F.col("_row"))
+    widths = sorted({SHINGLE_WORDS} | {r.width for r in sized.select("width").distinct().collect()})
+    candidates = []
+    for width in reversed(widths):
+        lowered = sized.where(F.col("width") == width).select("window", F.expr("transform(window, w -> lower(w)) as low"))
+        placed = stored(lowered.select("window", F.posexplode_outer(F.expr(_shingles("low", width)))
+                                       .alias("offset", "shingle")), "window-shingles")
+        marks = stored(_marked_documents(docs, placed, width), "benchmark-marks")
+        if width == SHINGLE_WORDS:
+            documents = marks.where("shingle IS NULL").select("row", "doc_id", F.col("n_words").cast("long"))
+        candidates.append(_candidates(marks, placed))
+    return documents, stored(_union(candidates).distinct(), "window-candidates")
+
+
+def _standing(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates whose words all agree: row, start, window."""
+    places = stored(candidates.groupBy(F.col("row").alias("_row"))
+                    .agg(F.collect_list(F.struct("start", "window")).alias("places")), "candidates-by-document")
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(
+        broadcast_if_small(places, row_bytes=64, extra_bytes=F.size("places") * 200),
+        F.col("row") == F.col("_row"))
     same = "filter(places, p -> slice(words, p.start, size(p.window)) = p.window)"
-    return (words.select("row", "places", _words().alias("words")).select("row", F.explode(F.expr(same)).alias("p"))
-            .select("row", "p.start", "p.window").distinct())
+    return (texts.select("row", "places", _words().alias("words")).select("row", F.explode_outer(F.expr(same)).alias("p"))
+            .where("p IS NOT NULL").select("row", "p.start", "p.window").distinct())
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Benchmark passages in every document that has any.
+    """Benchmark passages in every document.
 
-    Columns: row (hash of the document's id and text), n_hit (words inside any
-    found window), item_ids (sorted as strings).  Items or documents without
-    words, such as null ones, match nothing; items with a null id count as hits
-    but are not listed.
+    One row per input row: row (hash of id and text), doc_id, n_words, n_hit
+    (words inside any found window) and item_ids (sorted as strings).  Items
+    or documents without words, such as null ones, match nothing; items with a
+    null id count as hits but are not listed.
     """
     items = stored(item_windows(benchmark), "item-windows")
-    found = stored(find_windows(docs, items.select("window").distinct())
-                   .withColumn("window_id", F.xxhash64("window"))
-                   .select("row", "start", F.size("window").alias("n"), "window_id"), "found-windows")
+    documents, candidates = mark_benchmark(docs, items.select("window").distinct())
+    found = stored(_standing(docs, candidates).select(
+        "row", "start", F.size("window").alias("n"), F.xxhash64("window").alias("window_id")), "found-windows")
     # Spans in order of their start: each adds what reaches beyond the ones before.
     covered = F.expr("""aggregate(sort_array(collect_set(struct(start, start + n as end))), struct(0 as n, 0 as end),
         (s, x) -> struct(s.n + greatest(0, x.end - greatest(x.start, s.end)) as n, greatest(s.end, x.end) as end)).n""")
@@ -121,7 +147,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     owners = items.select(F.xxhash64("window").alias("window_id"), F.col("item_id").cast("string").alias("item_id"))
     listed = (found.select("row", "window_id").distinct().join(owners, "window_id").groupBy("row")
               .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
-    return hit.join(listed, "row")
+    return documents.join(hit.join(listed, "row"), "row", "left").select(
+        "row", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:
@@ -131,10 +159,8 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with their own columns."""
-    hits = stored(contamination(docs, benchmark), "contamination").withColumnRenamed("row", "_row")
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row"), F.col("text"))
-    n_words = F.size(split_spaced(spaced_tokens(F.col("text"))))
-    joined = rows.join(broadcast_if_small(hits.select("_row", "n_hit")), F.col("row") == F.col("_row"), "left")
-    # Words are counted only where something was found.
-    bad = F.when(F.col("n_hit").isNull(), F.lit(False)).otherwise(is_contaminated(F.col("n_hit"), n_words))
-    return joined.where(~bad).select("doc.*")
+    bad = (contamination(docs, benchmark).where(is_contaminated(F.col("n_hit"), F.col("n_words")))
+           .select(F.col("row").alias("_row")).distinct())
+    bad = broadcast_if_small(stored(bad, "contaminated"))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row"))
+    return rows.join(bad, F.col("row") == F.col("_row"), "left_anti").select("doc.*")

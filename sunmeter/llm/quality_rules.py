@@ -93,7 +93,10 @@ def ledger(docs: DataFrame) -> DataFrame:
     failed = F.lit(0).cast("long")
     for bit, rule in enumerate(RULES):
         failed = failed.bitwiseOR(F.when(F.expr(rule.fails), F.lit(1 << bit)).otherwise(0).cast("long"))
-    return measured.withColumn("failed", failed)
+    # The row number never changes the bits.  It keeps Spark from moving a filter on them
+    # below the measurements, where it would compute each of these many times.
+    never = F.when(F.monotonically_increasing_id() < 0, 1).otherwise(0).cast("long")
+    return measured.withColumn("failed", failed.bitwiseOR(never))
 
 
 def _joined(hashes: str, step: int) -> Column:

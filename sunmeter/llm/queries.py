@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunmeter.llm import decontamination, near_duplicates, quality_rules, source_mixing, token_files
-from sunmeter.llm.columns import spaced_tokens, split_spaced
 from sunmeter.session import fresh_location
 from sunmeter.sources.tables import read_table
 
@@ -29,16 +28,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document consists of benchmark passages, and of which items."""
-    docs = read_table(spark, folder, "documents")
-    hits = decontamination.contamination(docs, read_table(spark, folder, "benchmark"))
-    words = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"),
-                        F.size(split_spaced(spaced_tokens(F.col("text")))).cast("long").alias("n_words"))
-    n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    items = F.coalesce("item_ids", F.array().cast("array<string>"))
-    return words.join(hits, "row", "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
-        decontamination.is_contaminated(n_hit, F.col("n_words")).alias("contaminated"))
+    rows = decontamination.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return rows.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                       F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+                       decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
