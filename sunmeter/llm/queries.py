@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunmeter.llm import decontamination, near_duplicates, quality_rules, source_mixing, token_files
+from sunmeter.llm import (decontamination, language_id, license_scan, near_duplicates, personal_data, quality_rules,
+                           source_mixing, token_files)
 from sunmeter.session import fresh_location
 from sunmeter.sources.tables import read_table
 
@@ -53,3 +54,22 @@ def tokenize(spark: SparkSession, docs: DataFrame) -> DataFrame:
     location = fresh_location(spark, "tokens")
     token_files.write_token_files(docs, location, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
     return token_files.read_token_files(spark, location)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document.  A quarter of the documents, by
+    checksum of their id, is held out from training to measure accuracy on."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, folder, "documents")
+    net = language_id.learn(docs.where(~held_out & F.col("doc_id").isNotNull()))
+    return language_id.predict_languages(docs, net).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License names and notices in every document."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers and secrets in every document."""
+    return personal_data.scan_personal_data(read_table(spark, folder, "documents"))
