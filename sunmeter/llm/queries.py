@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunmeter.llm import (decontamination, language_id, license_scan, near_duplicates, personal_data, quality_rules,
-                           source_mixing, token_files)
+                           repeated_passages, similar_lines, source_mixing, token_files)
 from sunmeter.session import fresh_location
 from sunmeter.sources.tables import read_table
 
@@ -73,3 +73,13 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers and secrets in every document."""
     return personal_data.scan_personal_data(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages that an earlier one has."""
+    return repeated_passages.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line, up to two edits."""
+    return similar_lines.repeated_lines(read_table(spark, folder, "documents")).drop("row")
