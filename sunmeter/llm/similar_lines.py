@@ -26,7 +26,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a visible character: row, doc_id, at (from 0), line."""
     text = F.split(F.coalesce("text", F.lit("")), "\n")
     return (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.posexplode_outer(text).alias("at", "line"))
-            .withColumn("line", F.trim("line")).where("line != ''"))
+            .withColumn("line", F.btrim("line", F.lit(" \t\x0b\f\r"))).where("line != ''"))
 
 
 def _letter_counts() -> str:
