@@ -19,7 +19,7 @@ from sunmeter.session import checkpoint_root
 
 EDITS = 2
 LEAST_LENGTH = 24  # shorter lines only match exactly
-LETTERS = "etaoinshrdlucmfw"  # letters counted, each modulo 8 in three bits
+LETTERS = "etaoinshrd"  # letters counted, each modulo 8 in three bits
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -57,21 +57,23 @@ def _probes() -> str:
 
 
 def similar_line_links(lines: DataFrame) -> DataFrame:
-    """Pairs (src, dst) of distinct lines within ``EDITS`` edits.
+    """Pairs (src, dst) of different lines within ``EDITS`` edits.
 
-    ``lines`` has ``id`` and ``line``, each line once.
+    ``lines`` has ``id`` (the same for equal lines only) and ``line``.  Repeated
+    lines are dropped after their keys are made, which moves less than the text.
     """
-    long = lines.where(F.length("line") >= LEAST_LENGTH).select(
-        "id", "line", F.length("line").alias("n"), F.expr(_letter_counts()).alias("letters"))
-    index = long.select(F.col("id").alias("a"), F.col("letters").alias("of_a"), F.explode_outer(F.expr(_segments())).alias("key"))
-    probe = long.select(F.col("id").alias("b"), F.col("letters").alias("of_b"), F.explode_outer(F.expr(_probes())).alias("key"))
+    keyed = stored(lines.where(F.length("line") >= LEAST_LENGTH).withColumn("n", F.length("line"))
+                   .select("id", F.expr(_letter_counts()).alias("letters"), F.expr(_segments()).alias("segments"),
+                           F.expr(_probes()).alias("probes")).dropDuplicates(["id"]), "line-keys")
+    index = keyed.select(F.col("id").alias("a"), F.col("letters").alias("of_a"), F.explode("segments").alias("key"))
+    probe = keyed.select(F.col("id").alias("b"), F.col("letters").alias("of_b"), F.explode("probes").alias("key"))
     ones = sum(1 << 3 * k for k in range(len(LETTERS)))
     apart = "(of_a ^ of_b)"
     # An edit changes the counts of two letters at most.
     alike = f"bit_count(({apart} | shiftright({apart}, 1) | shiftright({apart}, 2)) & {ones}L) <= {2 * EDITS}"
     pairs = stored(index.join(probe, "key").where("a != b").where(alike).select("a", "b").distinct(), "line-pairs")
     used = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    texts = stored(lines.join(used, "id").select("id", "line"), "compared-lines")
+    texts = stored(lines.join(used, "id").select("id", "line").dropDuplicates(["id"]), "compared-lines")
     return (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
             .where(F.levenshtein("line_a", "line_b", EDITS) >= 0).select(F.col("a").alias("src"), F.col("b").alias("dst")))
@@ -87,8 +89,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     places = stored(_lines(docs).select("row", "doc_id", "at", F.xxhash64("line").alias("id")), "line-places")
-    distinct = _lines(docs).select(F.xxhash64("line").alias("id"), "line").dropDuplicates(["id"])
-    component = connected_components(stored(similar_line_links(distinct), "line-links"))
+    links = similar_line_links(_lines(docs).select(F.xxhash64("line").alias("id"), "line"))
+    component = connected_components(stored(links, "line-links"))
     classed = (places.join(component.withColumnRenamed("node", "id"), "id", "left")
                .select("row", "doc_id", "at", F.coalesce("component", "id").alias("line_class")))
     first = classed.groupBy("line_class").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"))
