@@ -195,7 +195,7 @@ def redelivered_days(samples: DataFrame, workbooks: DataFrame) -> DataFrame:
             .where(F.col("n_files") >= 2))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as (src, dst) edges.
 
     Alternates the large-star and small-star steps (Kiveris et al., 2014) until
@@ -209,7 +209,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                 .where(F.col("src") != F.col("dst")).distinct())
 
     e = canonical(edges).checkpoint()
-    for _ in range(max_rounds):
+    settled = False
+    while not settled:
         both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
         large = (both.join(low, "src").where(F.col("dst") > F.col("src"))
@@ -219,10 +220,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         small = (large.join(m_small, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
                  .unionByName(m_small.select("src", F.col("m").alias("dst"))))
         nxt = canonical(small).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        settled = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
         e = nxt
-        if changed == 0:
-            break
     roots = e.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
     leaves = e.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))
     return leaves.unionByName(roots).groupBy("node").agg(F.min("component").alias("component"))

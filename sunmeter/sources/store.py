@@ -8,29 +8,32 @@ sample_date so that day filters prune whole folders.  Upserts cut lineage with
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunmeter.operators.fleet import MERGE_KEY, merge_plant_readings
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_if_exists(spark: SparkSession, location: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(location)
-    except AnalysisException:
-        return None
+    """The table at ``location``, or None if there is no such folder.  One that
+    can't be read raises, so that it is never taken for an empty table."""
+    return spark.read.parquet(location) if exists(spark, location) else None
 
 
 def write_readings(readings: DataFrame, location: str) -> DataFrame:
-    """Write long readings partitioned by role and sample_date; re-running
-    replaces exactly the partitions it writes.  Returns the stored table.
+    """Write long readings partitioned by role and sample_date, in place of all
+    that the location held before.  Returns the stored table.
 
     There is no shuffle before the write: each task writes its own files into
     the folders of the days it holds, so one busy day is spread over as many
     tasks as hold it instead of landing in a single task.
     """
-    (readings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (readings.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("role", "sample_date").parquet(location))
     return readings.sparkSession.read.parquet(location)
 
