@@ -122,13 +122,14 @@ def channel_catalog(sheet_rows: DataFrame, role_aliases: DataFrame) -> DataFrame
 def sheet_layout(catalog: DataFrame) -> DataFrame:
     """Role sheets that have a time column, with its position and header width.
 
-    Columns: file_id, role, sheet_idx, time_col, n_cols, column_names (the
+    Columns: file_id, role, sheet_idx, sheet, time_col, n_cols, column_names (the
     numbered names in column order; one header's width).  The first header
     equal to 'sample_time' is the time column.
     """
     return (catalog.where(F.col("role").isNotNull())
             .groupBy("file_id", "role", "sheet_idx")
-            .agg(F.min(F.when(F.col("header") == TIME_HEADER, F.col("col_idx"))).alias("time_col"),
+            .agg(F.first("sheet").alias("sheet"),
+                 F.min(F.when(F.col("header") == TIME_HEADER, F.col("col_idx"))).alias("time_col"),
                  F.count(F.lit(1)).cast("int").alias("n_cols"),
                  F.sort_array(F.collect_list(F.struct("col_idx", "column_name"))).alias("_names"))
             .where(F.col("time_col").isNotNull())

@@ -45,7 +45,7 @@ def timed_rows(sheet_rows: DataFrame, catalog: DataFrame) -> DataFrame:
                                 extra_bytes=F.aggregate(F.col("column_names"), F.lit(0),
                                                         lambda acc, n: acc + F.length(n) + 24))
     rows = spread(sheet_rows.where(F.col("row_idx") >= 1).select(
-        "file_id", "sheet_idx", "sheet", "row_idx", "cells", "kinds"))
+        "file_id", "sheet_idx", "row_idx", "cells", "kinds"))
     raw_time = F.get("cells", F.col("time_col"))
     return (rows.join(layout, ["file_id", "sheet_idx"])
             .withColumn("raw_time", raw_time)

@@ -349,13 +349,16 @@ def approx_power_quantiles(merged: DataFrame, accuracy: int = 10000) -> DataFram
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
-def approx_active_strings(merged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of MPPT channels producing (> 0) on each plant day,
-    by HyperLogLog++.  Columns: plant_id, sample_date, n_active_est."""
+def approx_active_strings(merged: DataFrame) -> DataFrame:
+    """Number of MPPT channels producing (> 0) on each plant day.
+
+    Channels are first reduced to one row per day, which leaves so few rows
+    that an exact count costs no more than a sketch, and small plants would
+    notice a single hash collision.  Columns: plant_id, sample_date, n_active_est.
+    """
     strings = merged.where((F.col("role") == "strings") & is_fleet_mppt(F.col("column_name")))
-    return (strings.groupBy("plant_id", "sample_date")
-            .agg(F.approx_count_distinct(F.when(F.col("value") > 0, F.col("column_name")), rsd)
-                 .alias("n_active_est")))
+    return (strings.groupBy("plant_id", "sample_date", "column_name").agg(F.max("value").alias("_peak"))
+            .groupBy("plant_id", "sample_date").agg(F.count_if(F.col("_peak") > 0).alias("n_active_est")))
 
 
 def approx_fleet_daily_energy(merged: DataFrame, interval_minutes: float = INTERVAL_MINUTES) -> DataFrame:

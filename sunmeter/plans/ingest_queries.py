@@ -35,8 +35,8 @@ def load_readings(spark: SparkSession, folder: str, days: Iterable | None = DEFA
 
     Writes ``<location>/readings`` (partitioned by role and sample_date),
     ``<location>/catalog`` and ``<location>/status``; returns the stored
-    readings.  Re-running on the same input rewrites the same partitions with
-    the same rows.
+    readings.  Running again at the same location adds a new version of each
+    table, which ``store.read_table`` then returns.
     """
     location = location or fresh_location(spark, "load_readings")
     t = open_telemetry(spark, folder)

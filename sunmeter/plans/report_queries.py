@@ -12,6 +12,8 @@ from sunmeter.operators import cleaning, kpis
 from sunmeter.operators import selection as sel
 from sunmeter.operators.cleaning import DEFAULT_DAYS
 from sunmeter.plans.telemetry import TELEMETRY_SQL_CTES, open_telemetry
+from sunmeter.session import fresh_location
+from sunmeter.sources import store
 
 
 def parse_sample_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,19 +106,22 @@ def row_counts(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT
     return kpis.row_counts(cat.ingest_status(t.sheet_rows, t.role_aliases), t.samples(days))
 
 
-def quarantine_bad_time_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Data rows whose time cannot be read."""
+def quarantine_bad_time_rows(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Data rows whose time cannot be read, stored as a table."""
     t = open_telemetry(spark, folder)
-    return (t.timed.where(F.col("sample_time").isNull())
+    rows = (t.timed.where(F.col("sample_time").isNull())
             .select("file_id", "role", "sheet", "row_idx", "raw_time", "raw_kind"))
+    return store.write_table(rows, location or fresh_location(spark, "bad_time_rows"))
 
 
-def plant_summary_report(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS) -> DataFrame:
-    """Summary per workbook: rankings, availability and mean inverter availability."""
+def plant_summary_report(spark: SparkSession, folder: str, days: Iterable | None = DEFAULT_DAYS,
+                         location: str | None = None) -> DataFrame:
+    """Summary per workbook, stored as a table: rankings, availability and mean inverter availability."""
     t = open_telemetry(spark, folder)
     readings = t.readings(days)
     energy = kpis.channel_energy(readings, t.catalog)
-    return kpis.plant_summary_report(energy, readings, t.catalog, sel.select_summary_channels(t.catalog))
+    report = kpis.plant_summary_report(energy, readings, t.catalog, sel.select_summary_channels(t.catalog))
+    return store.write_table(report, location or fresh_location(spark, "plant_summary"))
 
 
 # Reference SQL (DuckDB) of the dead-string audit: MPPT channels at or below 0.1.

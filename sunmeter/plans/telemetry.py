@@ -84,15 +84,15 @@ class Telemetry:
     def workbooks(self) -> DataFrame:
         return tables.workbooks(self.spark, self.folder)
 
-    @cached_property
+    @property  # nothing stored derives from this table and the two below, so they are read anew
     def plants(self) -> DataFrame:
         return tables.plants(self.spark, self.folder)
 
-    @cached_property
+    @property
     def inspections(self) -> DataFrame:
         return tables.inspections(self.spark, self.folder)
 
-    @cached_property
+    @property
     def landing_files(self) -> DataFrame:
         return tables.landing_files(self.spark, self.folder)
 
@@ -146,9 +146,7 @@ class Telemetry:
         """One reading per plant, role, channel and time across exports (stored)."""
         merged = fleet.merge_plant_readings(fleet.merge_candidates(self.readings(None, with_names=True),
                                                                    self.workbooks))
-        location = f"{self.location}/merged"
-        merged.write.mode("overwrite").partitionBy("sample_date").parquet(location)
-        return (self.spark.read.parquet(location)
+        return (store.write_table(merged, f"{self.location}/merged", ["sample_date"])
                 .withColumn("sample_date", F.col("sample_date").cast("date")))
 
 
@@ -215,7 +213,7 @@ catalog AS (
 ),
 layout AS (
   SELECT * FROM (
-    SELECT file_id, role, sheet_idx,
+    SELECT file_id, role, sheet_idx, min(sheet) AS sheet,
            min(col_idx) FILTER (WHERE header = 'sample_time') AS time_col, count(*) AS n_cols
     FROM catalog WHERE role IS NOT NULL GROUP BY file_id, role, sheet_idx)
   WHERE time_col IS NOT NULL
@@ -225,7 +223,7 @@ chans AS (
   WHERE c.col_idx <> l.time_col
 ),
 timed AS (
-  SELECT s.file_id, l.role, s.sheet_idx, s.sheet, s.row_idx, s.cells, s.kinds, l.time_col,
+  SELECT s.file_id, l.role, s.sheet_idx, l.sheet, s.row_idx, s.cells, s.kinds, l.time_col,
          s.cells[l.time_col + 1] AS raw_time, coalesce(s.kinds[l.time_col + 1], 'blank') AS raw_kind
   FROM sheet_rows s JOIN layout l ON l.file_id = s.file_id AND l.sheet_idx = s.sheet_idx
   WHERE s.row_idx >= 1

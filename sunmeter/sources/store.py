@@ -1,22 +1,30 @@
-"""Stored tables: cleaned readings, the channel catalog, status, merged readings.
+"""Stored tables: cleaned readings, the channel catalog, status, plant readings.
 
 Tables are Parquet folders in a location the caller names (normally under
-the cluster's ``spark.checkpoint.dir``).  Readings are partitioned by role and
-sample_date so that day filters prune whole folders.  Upserts cut lineage with
-``checkpoint()`` before overwriting the partitions they read from.
+the cluster's ``spark.checkpoint.dir``).  Nothing stored is ever overwritten or
+deleted: a table that is written again gets a new version beside the older
+ones, and plant readings are only added to and merged when they are read.  A
+job that stops half-way therefore leaves the last complete state readable.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunmeter.operators.fleet import MERGE_KEY, merge_plant_readings
 
 
-def exists(spark: SparkSession, location: str) -> bool:
+def _folder(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    files, path = _folder(spark, location)
+    return files.exists(path)
 
 
 def read_if_exists(spark: SparkSession, location: str) -> DataFrame | None:
@@ -25,42 +33,51 @@ def read_if_exists(spark: SparkSession, location: str) -> DataFrame | None:
     return spark.read.parquet(location) if exists(spark, location) else None
 
 
+def _versions(spark: SparkSession, location: str) -> list[int]:
+    files, path = _folder(spark, location)
+    names = [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+    return sorted(int(name[1:]) for name in names if name[:1] == "v" and name[1:].isdigit())
+
+
+def write_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as the newest version of the table; returns it read back."""
+    spark = df.sparkSession
+    version = f"{location}/v{max(_versions(spark, location), default=0) + 1}"
+    df.write.partitionBy(*partition_by).parquet(version)
+    return spark.read.parquet(version)
+
+
+def read_table(spark: SparkSession, location: str) -> DataFrame:
+    """The newest complete version of a table that ``write_table`` wrote."""
+    complete = [v for v in _versions(spark, location) if exists(spark, f"{location}/v{v}/_SUCCESS")]
+    if not complete:
+        raise FileNotFoundError(f"no complete table at {location}")
+    return spark.read.parquet(f"{location}/v{complete[-1]}")
+
+
 def write_readings(readings: DataFrame, location: str) -> DataFrame:
-    """Write long readings partitioned by role and sample_date, in place of all
-    that the location held before.  Returns the stored table.
+    """Write long readings partitioned by role and sample_date, as a new version.
 
     There is no shuffle before the write: each task writes its own files into
     the folders of the days it holds, so one busy day is spread over as many
     tasks as hold it instead of landing in a single task.
     """
-    (readings.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("role", "sample_date").parquet(location))
-    return readings.sparkSession.read.parquet(location)
-
-
-def write_table(df: DataFrame, location: str) -> DataFrame:
-    """Write a small table (catalog, status, report) whole; returns it read back."""
-    df.write.mode("overwrite").parquet(location)
-    return df.sparkSession.read.parquet(location)
+    return write_table(readings, location, ["role", "sample_date"])
 
 
 def upsert_plant_readings(candidates: DataFrame, location: str) -> DataFrame:
-    """Merge new readings into the stored plant readings table.
+    """Add readings to the stored plant readings and return the merged table.
 
     ``candidates`` has the merge key plus value, file_id, row_idx and
-    received_at.  Only the days the new readings touch are read back, merged
-    with them (latest received_at, then file_id, then row_idx wins) and
-    rewritten; other days stay as they are.  Re-merging the same exports
-    changes nothing.  Returns the stored table.
+    received_at.  Adding the same exports again, wholly or in part, changes
+    nothing in the merged table.
     """
-    spark = candidates.sparkSession
-    new = candidates.select(*MERGE_KEY, "value", "file_id", "row_idx", "received_at")
-    existing = read_if_exists(spark, location)
-    if existing is not None:
-        days = new.select(F.to_date("sample_time").alias("sample_date")).distinct()
-        touched = existing.join(days, "sample_date", "left_semi").select(*new.columns)
-        new = new.unionByName(touched)
-    merged = merge_plant_readings(new).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("sample_date").parquet(location))
-    return spark.read.parquet(location)
+    (candidates.select(*MERGE_KEY, "value", "file_id", "row_idx", "received_at",
+                       F.to_date("sample_time").alias("sample_date"))
+     .write.mode("append").partitionBy("sample_date").parquet(location))
+    return merge_plant_readings(stored_plant_readings(candidates.sparkSession, location))
+
+
+def stored_plant_readings(spark: SparkSession, location: str) -> DataFrame:
+    """All readings added so far, not merged; a filter on sample_date reads only those days."""
+    return spark.read.parquet(location).withColumn("sample_date", F.col("sample_date").cast("date"))

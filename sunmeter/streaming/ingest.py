@@ -2,15 +2,17 @@
 
 The file stream source records which input files it has handed out in the
 query checkpoint, so a restarted query resumes after the last committed
-micro-batch.  Each micro-batch writes its decoded rows to its own folder
-(``batch=<id>``) with overwrite, so a batch replayed after a failure replaces
-its own output instead of adding to it.  A file whose path and content were
-already decoded in an earlier batch is skipped, so re-landed copies add
-nothing.
+micro-batch.  Each run of a micro-batch writes its decoded rows to a folder of
+its own and then lists its files; rows count only once their files are listed,
+so a run that stopped half-way leaves nothing visible.  A file whose path and
+content are already listed is skipped, so repeated batches and re-landed copies
+add nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,12 +40,13 @@ def _decode_batch(table: str):
         files = batch.select("path", "content", F.sha2("content", 256).alias("digest")).dropDuplicates(["path", "digest"])
         done = read_if_exists(spark, f"{table}/files")
         if done is not None:
-            earlier = done.where(F.col("batch") != batch_id).select("path", "digest")
-            files = files.join(earlier, ["path", "digest"], "left_anti")
+            files = files.join(done, ["path", "digest"], "left_anti")
         files = files.checkpoint()
-        decoded = decode_workbooks(files.select("path", "content"))
-        decoded.write.mode("overwrite").parquet(f"{table}/rows/batch={batch_id}")
-        files.select("path", "digest").write.mode("overwrite").parquet(f"{table}/files/batch={batch_id}")
+        run_id = f"run-{uuid.uuid4().hex}"
+        decode_workbooks(files).write.parquet(f"{table}/rows/run_id={run_id}")
+        # One short file, so that the batch's files are listed all together or not at all.
+        (files.select("path", "digest", F.lit(run_id).alias("run_id")).coalesce(1)
+         .write.mode("append").parquet(f"{table}/files"))
     return run
 
 
@@ -51,8 +54,8 @@ def start_incremental_ingest(files: DataFrame, table: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Start decoding a stream of (path, content) rows into ``table``.
 
-    ``table`` holds ``rows`` (decoded sheet rows, one folder per batch) and
-    ``files`` (path and content digest of decoded files).
+    ``table`` holds ``rows`` (decoded sheet rows, one folder per run) and
+    ``files`` (path, content digest and run of decoded files).
     """
     checkpoint_root(files.sparkSession)
     writer = (files.writeStream.foreachBatch(_decode_batch(table))
@@ -62,5 +65,6 @@ def start_incremental_ingest(files: DataFrame, table: str, checkpoint: str,
 
 
 def decoded_table(spark: SparkSession, table: str) -> DataFrame:
-    """The decoded rows written so far, without batch bookkeeping."""
-    return spark.read.parquet(f"{table}/rows").select(*DECODED_COLUMNS)
+    """The decoded rows written so far, each once, without batch bookkeeping."""
+    runs = spark.read.parquet(f"{table}/files").select("run_id").distinct()
+    return spark.read.parquet(f"{table}/rows").join(runs, "run_id", "left_semi").select(*DECODED_COLUMNS)

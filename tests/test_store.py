@@ -28,6 +28,15 @@ def test_rewritten_readings_keep_no_older_days(spark, tmp_path):
     assert [r.sample_date for r in days] == [dt.date(2021, 1, 3)]
 
 
+def test_an_incomplete_version_leaves_the_last_one_readable(spark, tmp_path):
+    location = str(tmp_path / "table")
+    store.write_table(spark.range(3), location)
+    (tmp_path / "table" / "v2").mkdir()  # what a job leaves that stopped before its first file
+    assert store.read_table(spark, location).count() == 3
+    store.write_table(spark.range(5), location)
+    assert store.read_table(spark, location).count() == 5
+
+
 def test_a_long_chain_is_one_component(spark):
     checkpoint_root(spark)
     edges = spark.range(200).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))

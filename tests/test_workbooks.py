@@ -6,7 +6,7 @@ from __future__ import annotations
 import io
 import zipfile
 
-from sunmeter.sources.workbooks import decode_workbooks
+from sunmeter.sources.workbooks import decode_workbooks, read_landed_files
 from sunmeter.streaming import ingest
 
 FILES_SCHEMA = "path string, content binary"
@@ -73,6 +73,24 @@ def test_decode_round_trip(spark):
     assert got == sorted(EXPECTED, key=lambda t: (t[0], -1 if t[2] is None else t[2], -1 if t[3] is None else t[3]))
 
 
+def test_a_bad_cell_costs_only_itself(spark):
+    # Cells made up for the test: ISO dates, a malformed number, a date out of range, an unknown shared string.
+    data = ('<row r="1"><c r="A1" t="d"><v>2021-01-01T12:05:00</v></c><c r="B1"><v>1,5</v></c>'
+            '<c r="C1" s="1"><v>99999999</v></c><c r="D1" t="s"><v>7</v></c><c r="E1"><v>20000000000000000</v></c>'
+            '<c r="F1" t="inlineStr"/><c r="G1"><v>2</v></c></row>')
+    files = spark.createDataFrame([("f", bytearray(make_workbook([("Strings", data)])))], FILES_SCHEMA)
+    row = decode_workbooks(files).first()
+    assert row.cells == ["2021-01-01 12:05:00", "1,5", "99999999", "7", "20000000000000000", None, "2"]
+    assert row.kinds == ["datetime", "error", "error", "error", "int", "blank", "int"]
+
+
+def test_landed_files_are_read_from_disk(spark, tmp_path):
+    (tmp_path / "plant").mkdir()
+    (tmp_path / "plant" / "a.xlsx").write_bytes(make_workbook([("Inverters", INVERTERS)], shared=["ok"]))
+    rows = decode_workbooks(read_landed_files(spark, str(tmp_path))).collect()
+    assert [r.row_idx for r in rows] == [0, 1, 3, 4] and rows[0].path.endswith("plant/a.xlsx")
+
+
 def test_incremental_ingest_is_exactly_once_across_restarts(spark, tmp_path):
     landing = tmp_path / "landing"
     table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
