@@ -5,6 +5,10 @@ Two lines within ``EDITS`` edits of each other share at least one of ``EDITS +
 allow.  Every distinct line is indexed under its own segments and looks up the
 matching substrings for its own and the slightly shorter lengths.  Pairs that
 also agree in their letter counts are verified by edit distance.
+
+In a line under ``LONG`` characters two edits change too much, so a pair with
+such a line may differ by one.  Lines one edit apart are equal once at most one
+character is left out of each, so short lines meet under all those forms.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from sunmeter.operators.joins import broadcast_if_small
 from sunmeter.session import checkpoint_root
 
 EDITS = 2
-LEAST_LENGTH = 24  # shorter lines only match exactly
+LONG = 24  # characters; a pair with a shorter line may differ by one edit
 LETTERS = "etaoinshrd"  # letters counted, each modulo 8 in three bits
 
 
@@ -56,34 +60,46 @@ def _probes() -> str:
     return f"array({', '.join(keys)})"
 
 
+def _shortened() -> str:
+    """SQL for the keys of a line as it is and without each one of its characters."""
+    return ("array_distinct(array_append(transform(sequence(1, n), i -> "
+            "xxhash64(concat(left(line, i - 1), substring(line, i + 1)))), xxhash64(line)))")
+
+
 def similar_line_links(lines: DataFrame) -> DataFrame:
-    """Pairs (src, dst) of different lines within ``EDITS`` edits.
+    """Pairs (src, dst) of different lines within ``EDITS`` edits, or one edit
+    if either is under ``LONG`` characters; src is the smaller id.
 
     ``lines`` has ``id`` (the same for equal lines only) and ``line``.  Repeated
     lines are dropped after their keys are made, which moves less than the text.
     """
-    keyed = stored(lines.where(F.length("line") >= LEAST_LENGTH).withColumn("n", F.length("line"))
-                   .select("id", F.expr(_letter_counts()).alias("letters"), F.expr(_segments()).alias("segments"),
-                           F.expr(_probes()).alias("probes")).dropDuplicates(["id"]), "line-keys")
+    # A line of just LONG characters also looks up those one character shorter.
+    segments = f"if(n < {LONG}, {_shortened()}, {_segments()})"
+    probes = f"case when n < {LONG} then {_shortened()} when n = {LONG} then concat({_probes()}, {_shortened()}) else {_probes()} end"
+    keyed = stored(lines.withColumn("n", F.length("line"))
+                   .select("id", F.expr(_letter_counts()).alias("letters"), F.expr(segments).alias("segments"),
+                           F.expr(probes).alias("probes")).dropDuplicates(["id"]), "line-keys")
     index = keyed.select(F.col("id").alias("a"), F.col("letters").alias("of_a"), F.explode("segments").alias("key"))
     probe = keyed.select(F.col("id").alias("b"), F.col("letters").alias("of_b"), F.explode("probes").alias("key"))
     ones = sum(1 << 3 * k for k in range(len(LETTERS)))
     apart = "(of_a ^ of_b)"
     # An edit changes the counts of two letters at most.
     alike = f"bit_count(({apart} | shiftright({apart}, 1) | shiftright({apart}, 2)) & {ones}L) <= {2 * EDITS}"
-    pairs = stored(index.join(probe, "key").where("a != b").where(alike).select("a", "b").distinct(), "line-pairs")
+    pairs = stored(index.join(probe, "key").where("a != b").where(alike)
+                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     used = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     texts = stored(lines.join(used, "id").select("id", "line").dropDuplicates(["id"]), "compared-lines")
+    allowed = F.when(F.least(F.length("line_a"), F.length("line_b")) < LONG, 1).otherwise(EDITS)
     return (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-            .where(F.levenshtein("line_a", "line_b", EDITS) >= 0).select(F.col("a").alias("src"), F.col("b").alias("dst")))
+            .where(F.levenshtein("line_a", "line_b", EDITS).between(0, allowed)).select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """How many lines of each document repeat an earlier one.
 
     A line is repeated if it, or a line linked to it by at most ``EDITS``
-    edits, directly or through others, stands in a document with a smaller id
+    edits (one for short lines), directly or through others, stands in a document with a smaller id
     or further up in its own.  Columns: row (hash of id and text), doc_id, n_lines,
     n_repeated.  Null texts have no lines; null ids come first.
     """
