@@ -1,14 +1,15 @@
 """License notices in documents, found by an exact set-similarity join.
 
 A template is the set of a notice's words.  A block of text matches when it
-holds at least ``THRESHOLD`` of them.  Words are ordered by how many documents
+holds at least ``THRESHOLD`` of them.  Blocks are runs of words a little longer
+than the notice, wherever its lines break.  Words are ordered by how many documents
 use them: a matching block must then hold one of the template's few rarest
 words (prefix filter), be long enough (length filter), and have enough of the
 template's words left after that word in the common order (positional filter).
 Only what passes is counted in full, so no match is lost.
 
-Short license names must in addition stand word by word; they are looked for
-in the whole document, notices line by line.
+Only blocks around a template's rarest words are looked at.  Short license
+names must in addition stand word by word.
 """
 
 from __future__ import annotations
@@ -61,6 +62,8 @@ class Template:
         self.words = sorted(set(self.sequence), key=rank.__getitem__)
         self.needed = math.ceil(threshold * len(self.words) - 1e-9)
         self.prefix = self.words[:len(self.words) - self.needed + 1]
+        self.known = frozenset(self.words)
+        self.width = int(len(self.sequence) / threshold + 1e-9)  # words in a block
 
     def overlap(self, block: list[str], rank: dict[str, int]) -> float:
         """Share of the template that a block holds; 0 if below the threshold.
@@ -72,10 +75,27 @@ class Template:
                 after = min(len(self.words) - i, len(block) - block.index(word))
                 if after < self.needed:  # words before this one aren't in the block
                     return 0.0
-                share = len(set(self.words).intersection(block))
+                share = len(self.known.intersection(block))
                 return share / len(self.words) if share >= self.needed else 0.0
         return 0.0
 
+    def best_overlap(self, words: list[str], places: list[int], rank: dict[str, int]) -> float:
+        """Largest overlap of any block of a text's words; ``places`` has the
+        positions of the template's prefix words, one of which a match holds."""
+        best, begin = 0.0, 0
+        for place in places:
+            begin = max(begin, place - self.width + 1)
+            if len(self.known.intersection(words[begin:place + self.width])) < self.needed:
+                continue
+            for begin in range(begin, place + 1):
+                if words[begin] in self.known:  # other blocks hold no more than the next one
+                    block = self.known.intersection(words[begin:begin + self.width])
+                    best = max(best, self.overlap(sorted(block, key=rank.__getitem__), rank))
+            begin += 1
+            if best == 1.0:
+                break
+        return best
+
 
 def word_ranks(docs: DataFrame) -> dict[str, int]:
     """Template words ordered by the number of documents that use them."""
@@ -124,10 +144,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                     places += found
                     base |= {t.label} if found else set()
             labels, score = set(base), 1.0 if base else 0.0
-            for line in text.split("\n"):
-                line_block = in_order(_words(line))
-                for t in notices:
-                    if share := t.overlap(line_block, rank):
+            places_of = {}
+            for i, word in enumerate(words):
+                if word in rare:
+                    places_of.setdefault(word, []).append(i)
+            for t in notices:
+                if len(t.known.intersection(block)) >= t.needed:
+                    near = sorted(i for word in t.prefix for i in places_of.get(word, ()))
+                    if share := t.best_overlap(words, near, rank):
                         labels.add(t.label)
                         score = max(score, share)
             return (len(words), len(places), min(places, default=None), max(places, default=None),
