@@ -8,8 +8,10 @@ transform gives the new order.
 
 To spread the work, each run is assigned to its smallest hash among its
 ``GRAM``-byte substrings, so equal runs share that key wherever they stand.
-Only keys seen in several documents are followed up, and each one's pieces are
-sorted together.
+Only keys seen in several documents are followed up.  Equal pieces are merged
+before they move, so a passage that many documents have is sorted once, and each
+key's different pieces are sorted together.  What is found is joined back to the
+documents by piece; hot pieces are spread over ``SALTS`` tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunmeter.llm.columns import stored
@@ -28,6 +30,8 @@ SPAN = 50
 GRAM = 20
 PIECE_RUNS = 64  # runs in a piece at most, which bounds the rounds of a sort
 SORT_BYTES = 4 << 20  # text sorted at a time, unless one key has more
+HOT = 10000  # documents' pieces from which an equal piece or key is spread
+SALTS = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -110,10 +114,22 @@ def _shared_keys(texts: DataFrame) -> DataFrame:
                 [batch.column("row").take(take), batch.column("doc_id").take(take),
                  pa.array(np.concatenate([np.empty(0, np.int64), *found]))], ["row", "doc_id", "key"])
 
-    of_key = Window.partitionBy("key")
-    return (texts.mapInArrow(keys, "row long, doc_id long, key long")
-            .select("row", "key", (F.min("doc_id").over(of_key) != F.max("doc_id").over(of_key)).alias("shared"))
-            .where("shared").groupBy("row").agg(F.collect_set("key").alias("keys")))
+    found = stored(texts.mapInArrow(keys, "row long, doc_id long, key long"), "run-keys")
+    shared = (found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n"))
+              .where("low != high").select("key", "n"))
+    return (_join_spread(found.select("row", "key"), stored(shared, "keys-in-several"), ["key"])
+            .groupBy("row").agg(F.collect_set("key").alias("keys")))
+
+
+def _join_spread(many: DataFrame, one: DataFrame, on: list[str]) -> DataFrame:
+    """Join rows to those of ``one``, whose ``n`` says how many rows of ``many``
+    each meets.  Hot ones are few and are dealt out by a salt."""
+    hot = one.where(F.col("n") >= HOT)
+    salts = F.broadcast(hot.select(*on).distinct().withColumn("hot", F.lit(True)))
+    salt = F.when(F.col("hot"), F.pmod(F.hash("row"), F.lit(SALTS))).otherwise(0)
+    dealt = many.join(salts, on, "left").withColumn("salt", salt)
+    copied = one.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(F.col("n") >= HOT, SALTS - 1).otherwise(0))))
+    return dealt.drop("hot").join(copied.drop("n"), [*on, "salt"]).drop("salt")
 
 
 def _pieces(texts: DataFrame) -> DataFrame:
@@ -132,24 +148,33 @@ def _pieces(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, "row long, doc_id long, key long, start long, piece binary")
 
 
+def _different_pieces(pieces: DataFrame) -> DataFrame:
+    """Every piece once, with its smallest and largest document and their number."""
+    return (pieces.groupBy("key", "piece").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"),
+                                               F.count(F.lit(1)).alias("n"))
+            .withColumn("piece_id", F.xxhash64("piece")))
+
+
 def _repeats(pieces: DataFrame) -> DataFrame:
-    """Runs that also start in an earlier document: row, and their starts."""
+    """Runs that also start in an earlier document: row, and the first and last
+    start of each stretch of them."""
     def search(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows)
-        row, owner, start = (table.column(c).to_numpy() for c in ("row", "doc_id", "start"))
-        coded = table.column("piece").combine_chunks().dictionary_encode()
-        same = coded.indices.to_numpy()
-        first_owner = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
-        np.minimum.at(first_owner, same, owner)
-        piece, offset, earliest = earliest_owners(coded.dictionary.to_pylist(), first_owner)
-        by_piece = np.argsort(piece, kind="stable")
-        offset, earliest = offset[by_piece], earliest[by_piece]
-        n = np.bincount(piece, minlength=len(first_owner))
-        begin = (np.cumsum(n) - n)[same]
-        each = np.repeat(np.arange(len(row)), n[same])
-        at = np.arange(len(each)) - np.repeat(np.cumsum(n[same]) - n[same], n[same]) + begin[each]
-        again = earliest[at] < owner[each]
-        return pa.RecordBatch.from_pydict({"row": row[each[again]], "start": start[each[again]] + offset[at[again]]})
+        owner, latest = (table.column(c).to_numpy() for c in ("owner", "latest"))
+        piece, offset, earliest = earliest_owners(table.column("piece").to_pylist(), owner)
+        order = np.lexsort((offset, piece))
+        piece, offset, earliest = piece[order], offset[order], earliest[order]
+        new = np.ones(len(piece), bool)
+        new[1:] = (piece[1:] != piece[:-1]) | (earliest[1:] != earliest[:-1])
+        begin = np.flatnonzero(new)
+        end = np.append(begin[1:], len(piece))[:len(begin)] - 1
+        used = earliest[begin] < latest[piece[begin]]  # some document has it again
+        begin, end = begin[used], end[used]
+        of = pa.array(piece[begin])
+        return pa.RecordBatch.from_arrays(
+            [*(table.column(c).combine_chunks().take(of) for c in ("key", "piece_id", "n")),
+             pa.array(offset[begin]), pa.array(offset[end]), pa.array(earliest[begin])],
+            ["key", "piece_id", "n", "low", "high", "earliest"])
 
     def by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -168,8 +193,12 @@ def _repeats(pieces: DataFrame) -> DataFrame:
         if held:
             yield search(held)
 
-    return (pieces.repartition("key").sortWithinPartitions("key").mapInArrow(by_key, "row long, start long")
-            .groupBy("row").agg(F.collect_list("start").alias("starts")))
+    found = stored(_different_pieces(pieces).repartition("key").sortWithinPartitions("key").mapInArrow(
+        by_key, "key long, piece_id long, n long, low long, high long, earliest long"), "piece-owners")
+    places = pieces.select("row", "doc_id", "key", "start", F.xxhash64("piece").alias("piece_id"))
+    return (_join_spread(places, found, ["key", "piece_id"]).where("earliest < doc_id")
+            .groupBy("row").agg(F.collect_set(F.struct((F.col("start") + F.col("low")).alias("first"),
+                                                       (F.col("start") + F.col("high")).alias("last"))).alias("starts")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -184,7 +213,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", "text").alias("row"))
     named = texts.where("doc_id IS NOT NULL")
     shared = stored(_shared_keys(named), "shared-keys")
-    repeats = stored(_repeats(_pieces(named.join(shared, "row"))), "repeats")
+    repeats = stored(_repeats(_pieces(stored(named.join(shared, "row"), "texts-to-search"))), "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,9 +221,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist()):
                 edges = np.zeros(len(text) + 1, np.int64)
                 if starts:
-                    starts = np.unique(np.array(starts, np.int64))
-                    edges[starts] += 1
-                    edges[starts + SPAN] -= 1
+                    np.add.at(edges, [s["first"] for s in starts], 1)
+                    np.add.at(edges, [s["last"] + SPAN for s in starts], -1)
                 gone = np.cumsum(edges)[:-1] > 0
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if starts is not None else text
                 spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
