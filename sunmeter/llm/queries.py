@@ -81,5 +81,6 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every document that repeat an earlier line, up to two edits."""
-    return similar_lines.repeated_lines(read_table(spark, folder, "documents")).drop("row")
+    """Classes of every document's lines, alike up to two edits, and its text
+    without the lines that repeat an earlier one."""
+    return similar_lines.repeated_lines(read_table(spark, folder, "documents"))

@@ -25,6 +25,12 @@ EDITS = 2
 LONG = 24  # characters; a pair with a shorter line may differ by one edit
 LETTERS = "etaoinshrd"  # letters counted, each modulo 8 in three bits
 
+# SQL for a text without its repeated lines: flags for all lines up to the last
+# one listed, blank ones included, are laid beside the text's lines.
+KEPT = r"""array_join(zip_with(split(text, '\n'), flatten(transform(lines, (x, i) -> array_append(
+    array_repeat(false, x.at - coalesce(get(lines, i - 1).at, -1) - 1), x.repeated))),
+    (line, gone) -> if(gone, null, line)), '\n')"""
+
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a visible character: row, doc_id, at (from 0), line."""
@@ -95,23 +101,43 @@ def similar_line_links(lines: DataFrame) -> DataFrame:
             .where(F.levenshtein("line_a", "line_b", EDITS).between(0, allowed)).select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """How many lines of each document repeat an earlier one.
+def _line_classes(places: DataFrame, links: DataFrame) -> DataFrame:
+    """Every line that occurs again or has links: id, class_id (smallest id of
+    its class), n_links and the first place of the class."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    linked = (connected_components(links).withColumnRenamed("node", "id")
+              .join(both.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n_links")), "id"))
+    place = F.struct("doc_id", "row", "at")
+    lines = (places.groupBy("id").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+             .join(linked, "id", "left").where("component IS NOT NULL OR low != high")
+             .select("id", "low", F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    lines = stored(lines, "lines-found-again")
+    return lines.join(lines.groupBy("class_id").agg(F.min("low").alias("first")), "class_id").drop("low")
 
-    A line is repeated if it, or a line linked to it by at most ``EDITS``
-    edits (one for short lines), directly or through others, stands in a document with a smaller id
-    or further up in its own.  Columns: row (hash of id and text), doc_id, n_lines,
-    n_repeated.  Null texts have no lines; null ids come first.
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """Every document's lines with their classes, and its text without repeats.
+
+    Lines linked by at most ``EDITS`` edits (one for short lines), directly or
+    through others, are one class.  All its lines but the first, by document id
+    and place, are repeated.  Columns: doc_id, n_lines, n_repeated, lines and
+    kept (the text without repeated lines).  ``lines`` has at (from 0),
+    class_id, n_links (different lines linked to this one) and repeated.  Blank
+    lines are kept and not counted.  Null texts have no lines and stay null; null ids
+    come first.
     """
     checkpoint_root(docs.sparkSession)
     places = stored(_lines(docs).select("row", "doc_id", "at", F.xxhash64("line").alias("id")), "line-places")
-    links = similar_line_links(_lines(docs).select(F.xxhash64("line").alias("id"), "line"))
-    component = connected_components(stored(links, "line-links"))
-    classed = (places.join(component.withColumnRenamed("node", "id"), "id", "left")
-               .select("row", "doc_id", "at", F.coalesce("component", "id").alias("line_class")))
-    first = classed.groupBy("line_class").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"))
-    per_row = (classed.join(first, "line_class").groupBy("row").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.struct("doc_id", "row", "at") != F.col("first")).alias("n_repeated")))
-    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row")).join(per_row, "row", "left").select(
-        "row", "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"))
+    links = stored(similar_line_links(_lines(docs).select(F.xxhash64("line").alias("id"), "line")), "line-links")
+    again = F.coalesce(F.struct("doc_id", "row", "at") != F.col("first"), F.lit(False))
+    line = F.struct("at", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                    again.alias("repeated"))
+    # A set, as rows with equal id and text have the same places.
+    per_row = (places.join(_line_classes(places, links), "id", "left").groupBy("row")
+               .agg(F.sort_array(F.collect_set(line)).alias("lines")))
+    none = F.array().cast(per_row.schema["lines"].dataType)
+    return (docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row")).join(per_row, "row", "left")
+            .withColumn("lines", F.coalesce("lines", none))
+            .select("doc_id", F.size("lines").cast("long").alias("n_lines"),
+                    F.size(F.filter("lines", lambda x: x["repeated"])).cast("long").alias("n_repeated"),
+                    "lines", F.expr(KEPT).alias("kept")))
