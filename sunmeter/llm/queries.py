@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunmeter.llm import (decontamination, language_id, license_scan, near_duplicates, personal_data, quality_rules,
-                           repeated_passages, similar_lines, source_mixing, token_files)
+                           repeated_passages, sequence_model, similar_lines, source_mixing, token_alignment, token_files)
 from sunmeter.session import fresh_location
 from sunmeter.sources.tables import read_table
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +85,19 @@ def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of every document's lines, alike up to two edits, and its text
     without the lines that repeat an earlier one."""
     return similar_lines.repeated_lines(read_table(spark, folder, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers in TOKENIZER_DIR line up in every document."""
+    from sentencepiece import SentencePieceProcessor
+    first, second = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"), first, second)
+    return token_alignment.rate_links(aligned, SentencePieceProcessor(model_file=second).vocab_size())
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model of the others.  A
+    seventh of the documents, by checksum of their id, is held out from training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = read_table(spark, folder, "documents")
+    return sequence_model.score_texts(docs, sequence_model.learn(docs.where(~held_out))).withColumn("held_out", held_out)
