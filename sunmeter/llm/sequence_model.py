@@ -21,32 +21,38 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunmeter.llm.columns import ASCII_LOWER, ASCII_UPPER, spaced_words, split_spaced, stored
+from sunmeter.llm.columns import stored
 
-STATES, ROUNDS = 8, 6
+STATES, ROUNDS = 8, 5
 LEXICON, OWN, CLASSES = 1 << 17, 1 << 13, 256
-LONGEST_WORD = 64  # characters of a word in the lexicon
+LONGEST_WORD = 64  # bytes of a word in the lexicon
 BLOCK = 512  # tokens; longer texts are trained on as several sequences
-TOKENS_AT_A_TIME = 1 << 19  # bounds a task's memory in training
+TOKENS_AT_A_TIME = 1 << 18  # bounds a task's memory in training
 SMOOTHING = 10.0  # weight of the symbols' overall frequencies in each state
 END = OWN + CLASSES  # symbol that ends every text
 SYMBOLS = END + 1
 
 
-def _spaced(text: str) -> Column:
-    """The text's words with A-Z lower-cased, joined by single spaces."""
-    return F.translate(spaced_words(F.col(text)), ASCII_UPPER, ASCII_LOWER)
+def _coded(docs: DataFrame, *columns: str) -> DataFrame:
+    """The texts in UTF-8, null ones empty, after other columns."""
+    return docs.select(*columns, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
 
-def word_class(word: str) -> int:
-    """The class of a word outside the most frequent ones: its last two characters, hashed."""
-    return OWN + zlib.crc32(word[-2:].encode()) % CLASSES
+def _words(text: bytes) -> list[bytes]:
+    """The words between ASCII white space, A-Z lower-cased."""
+    return text.lower().split()
+
+
+def word_class(word: bytes) -> int:
+    """The class of a word outside the most frequent ones: its last two bytes, hashed."""
+    return OWN + zlib.crc32(word[-2:]) % CLASSES
 
 
 @dataclass
@@ -57,7 +63,7 @@ class Lexicon:
     n_texts: int
     n_tokens: int  # with the ends of texts
     n_words: int  # distinct ones, with the end
-    index: dict[str, int]  # the lexicon's words by falling count
+    index: dict[bytes, int]  # the lexicon's words by falling count
     uses: np.ndarray  # their counts
     symbols: np.ndarray  # their symbols
     class_size: np.ndarray  # per symbol: what a class's smoothed word counts add up to, 1 for other symbols
@@ -66,8 +72,14 @@ class Lexicon:
 
 def count_words(docs: DataFrame) -> Lexicon:
     """Count the words of all texts; null texts are empty ones."""
-    counts = stored(docs.select(F.explode(split_spaced(_spaced("text"))).alias("word"))
-                    .groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for text in batch.column(0).to_pylist():
+                found.update(_words(text))
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    counts = stored(_coded(docs).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     # The least count of the lexicon follows from a histogram with eight bars per doubling.
     bar = F.floor(F.log2("n") * 8).cast("int")
     room, least = LEXICON, None
@@ -78,11 +90,12 @@ def count_words(docs: DataFrame) -> Lexicon:
         least = row["bar"]
     common = (bar >= least) & (F.length("word") <= LONGEST_WORD) if least is not None else F.lit(False)
     counts = counts.withColumn("common", common)
-    top = sorted(((-r["n"], r["word"]) for r in counts.where("common").collect()))
+    top = sorted(((-r["n"], bytes(r["word"])) for r in counts.where("common").collect()))
     index = {word: i for i, (_, word) in enumerate(top)}
     uses = np.array([-n for n, _ in top], np.int64)
     symbols = np.array([i if i < OWN else word_class(word) for i, (_, word) in enumerate(top)], np.uint16)
-    ending = (F.crc32(F.substring("word", -2, 2)) % CLASSES + OWN).cast("int")
+    last_two = F.when(F.length("word") > 2, F.substring("word", -2, 2)).otherwise(F.col("word"))
+    ending = (F.crc32(last_two) % CLASSES + OWN).cast("int")
     # Every class has one more for all words never seen.
     class_size = np.ones(SYMBOLS)
     for row in counts.groupBy(ending.alias("symbol")).agg(F.sum(F.col("n") + 1).alias("size")).collect():
@@ -106,7 +119,7 @@ class Model:
     lexicon: Lexicon
     start: np.ndarray  # states
     moves: np.ndarray  # states x states
-    emits: np.ndarray  # symbols x states
+    emits: np.ndarray  # states x symbols
 
 
 def in_steps(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,12 +142,12 @@ def log_likelihood(symbols: np.ndarray, lengths: np.ndarray, start: np.ndarray,
     """Log10 likelihood of sequences laid end to end, by the scaled forward recursion."""
     sequences, order, steps = in_steps(lengths)
     symbols, total = symbols[order], np.zeros(len(lengths))
-    state = np.broadcast_to(start, (len(lengths), len(start)))
-    for k, (low, high) in enumerate(zip(steps, steps[1:])):
-        state = state[:high - low]
-        state = (state @ moves if k else state) * emits[symbols[low:high]]
-        scale = state.sum(1)
-        state = state / scale[:, None]
+    state = np.repeat(start[:, None], len(lengths), 1)
+    for k, (low, high) in enumerate(zip(steps.tolist(), steps[1:].tolist())):
+        state = state[:, :high - low]
+        state = (moves.T @ state if k else state) * emits[:, symbols[low:high]]
+        scale = state.sum(0)
+        state /= scale
         total[:high - low] += np.log10(scale)
     out = np.empty(len(lengths))
     out[sequences] = total
@@ -146,40 +159,47 @@ def expected_counts(symbols: np.ndarray, lengths: np.ndarray, start: np.ndarray,
     """Expected starts, transitions and emissions of sequences laid end to end
     (forward-backward recursion)."""
     _, order, steps = in_steps(lengths)
-    symbols = symbols[order]
-    emitted = emits[symbols]
-    ahead, scale = np.empty_like(emitted), np.empty(len(symbols))
+    symbols, steps = symbols[order], steps.tolist()
+    emitted = emits[:, symbols]
+    ahead, state = np.empty_like(emitted), np.repeat(start[:, None], len(lengths), 1)
     for k, (low, high) in enumerate(zip(steps, steps[1:])):
-        state = (ahead[steps[k - 1]:steps[k - 1] + high - low] @ moves if k else start) * emitted[low:high]
-        scale[low:high] = state.sum(1)
-        ahead[low:high] = state / scale[low:high, None]
+        state = state[:, :high - low]
+        state = (moves.T @ state if k else state) * emitted[:, low:high]
+        scale = state.sum(0)
+        state /= scale
+        ahead[:, low:high] = state
+        emitted[:, low:high] /= scale
+    # What a state sees behind it: its next token's share, moved back one step.
     behind = np.ones_like(emitted)
-    emitted /= scale[:, None]
+    moved = np.zeros_like(moves)
     for k in range(len(steps) - 3, -1, -1):
         low, high = steps[k + 1], steps[k + 2]
-        behind[steps[k]:steps[k] + high - low] = (emitted[low:high] * behind[low:high]) @ moves.T
+        here = slice(steps[k], steps[k] + high - low)
+        seen = emitted[:, low:high] * behind[:, low:high]
+        behind[:, here] = moves @ seen
+        moved += ahead[:, here] @ seen.T
     belief = ahead * behind
-    later = np.arange(steps[1], len(symbols))
-    before = later - np.repeat(np.diff(steps)[:-1], np.diff(steps)[1:])
-    moved = moves * (ahead[before].T @ (emitted[later] * behind[later]))
-    written = np.stack([np.bincount(symbols, belief[:, s], SYMBOLS) for s in range(len(start))], 1)
-    return belief[:steps[1]].sum(0), moved, written
+    written = np.stack([np.bincount(symbols, weights, SYMBOLS) for weights in belief])
+    return belief[:, :steps[1]].sum(1), moves * moved, written
 
 
 def _symbols(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Every text's symbols as unsigned 16-bit integers, stored."""
-    shared = docs.sparkSession.sparkContext.broadcast((lexicon.index, lexicon.symbols))
+    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(lexicon.index, lexicon.symbols.tolist())))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, symbols = shared.value
+        symbol_of = shared.value.get
         for batch in batches:
             found = []
             for text in batch.column(0).to_pylist():
-                found.append(np.array([symbols[index[w]] if w in index else word_class(w) for w in text.split(" ") if w] + [END],
-                                      "<u2").tobytes())
+                words = _words(text)
+                symbols = np.fromiter(map(symbol_of, words, repeat(-1)), np.int32, len(words))
+                unlisted = np.flatnonzero(symbols < 0)
+                symbols[unlisted] = [word_class(words[i]) for i in unlisted.tolist()]
+                found.append(np.append(symbols, END).astype("<u2").tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["symbols"])
 
-    return stored(docs.select(_spaced("text").alias("text")).mapInArrow(encode, "symbols binary"), "text-symbols")
+    return stored(_coded(docs).mapInArrow(encode, "symbols binary"), "text-symbols")
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -201,12 +221,13 @@ def learn(docs: DataFrame, rounds: int = ROUNDS, seed: int = 7) -> Model:
     lexicon = count_words(docs)
     texts = _symbols(docs, lexicon)
     rng = np.random.default_rng(seed)
-    emits = lexicon.frequency[:, None] * rng.uniform(0.5, 1.5, (SYMBOLS, STATES))
+    emits = lexicon.frequency * rng.uniform(0.5, 1.5, (STATES, SYMBOLS))
     model = Model(lexicon, np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES),
-                  emits / emits.sum(0))
+                  emits / emits.sum(1, keepdims=True))
     columns = [f"s{k}" for k in range(STATES)]
     for _ in range(rounds):
-        shared = docs.sparkSession.sparkContext.broadcast((model.start, model.moves, model.emits))
+        shared = docs.sparkSession.sparkContext.broadcast(
+            [table.astype(np.float32) for table in (model.start, model.moves, model.emits)])
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             # Rows: emissions by symbol, then transitions by state, then starts.
@@ -214,7 +235,7 @@ def learn(docs: DataFrame, rounds: int = ROUNDS, seed: int = 7) -> Model:
             for batch in batches:
                 for symbols, lengths in _blocks(batch):
                     started, moved, written = expected_counts(symbols, lengths, *shared.value)
-                    total += np.concatenate([written, moved, started[None]])
+                    total += np.concatenate([written.T, moved, started[None]])
             used = np.flatnonzero(total.any(1))
             yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, k]) for k in range(STATES))], ["of", *columns])
 
@@ -224,8 +245,8 @@ def learn(docs: DataFrame, rounds: int = ROUNDS, seed: int = 7) -> Model:
         for row in sums.collect():
             total[row["of"]] = row[1:]
         written, moved, started = total[:SYMBOLS], total[SYMBOLS:-1] + 1 / STATES, total[-1] + 1 / STATES
-        written = written + SMOOTHING * lexicon.frequency[:, None]
-        model = Model(lexicon, started / started.sum(), moved / moved.sum(1, keepdims=True), written / written.sum(0))
+        written = written.T + SMOOTHING * lexicon.frequency
+        model = Model(lexicon, started / started.sum(), moved / moved.sum(1, keepdims=True), written / written.sum(1, keepdims=True))
     return model
 
 
@@ -248,12 +269,12 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             symbols, rows = [], []
             for text in batch.column(1).to_pylist():
-                words = text.split(" ") if text else []
-                places = np.array([index.get(w, -1) for w in words], np.int64)
+                words = _words(text)
+                places = np.fromiter(map(index.get, words, repeat(-1)), np.int32, len(words))
                 found = places[places >= 0]
                 of = np.full(len(words) + 1, END, np.uint16)
                 of[:-1][places >= 0] = symbol_of[found]
-                rare = [words[i] for i in np.flatnonzero(places < 0)]
+                rare = [words[i] for i in np.flatnonzero(places < 0).tolist()]
                 of[:-1][places < 0] = [word_class(w) for w in rare]
                 in_class = counts[found[found >= OWN]].sum() - class_size[of].sum()
                 symbols.append(of)
@@ -264,11 +285,11 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()),
                  pa.array(likely + np.array(in_class, float)),
-                 pa.array([[{"word": w, "uses": n} for w, n in r] for r in rare], pa.list_(pa.struct([("word", pa.string()), ("uses", pa.int64())])))],
+                 pa.array([[{"word": w, "uses": n} for w, n in r] for r in rare], pa.list_(pa.struct([("word", pa.binary()), ("uses", pa.int64())])))],
                 ["doc_id", "n_tokens", "n_known", "base", "likely", "rare"])
 
-    scored = docs.select("doc_id", _spaced("text").alias("text")).mapInArrow(
-        score, "doc_id long, n_tokens long, n_known long, base double, likely double, rare array<struct<word: string, uses: long>>")
+    scored = _coded(docs, "doc_id").mapInArrow(
+        score, "doc_id long, n_tokens long, n_known long, base double, likely double, rare array<struct<word: binary, uses: long>>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     # Words that the training texts lack add log10(0 + 1), nothing.
     rare = (scored.select("row", F.inline("rare")).join(lexicon.counts.where("NOT common").select("word", "n"), "word")
