@@ -24,12 +24,14 @@ def merge_plant_readings(spark: SparkSession, folder: str, location: str | None
 
     One reading per plant, role, channel name and time; a later-received
     export replaces earlier values.  The table lives at ``location`` (a new
-    folder under the shared checkpoint folder by default).
+    folder under the shared checkpoint folder by default); exports already in
+    it are not stored again.
     """
     t = open_telemetry(spark, folder)
     location = location or fresh_location(spark, "plant_readings")
-    stored = store.upsert_plant_readings(merge_candidates(t), location)
-    return stored.select(*fleet.MERGED_COLUMNS)
+    store.add_exports(merge_candidates(t), t.workbooks.select("file_id"), location)
+    stored = store.read_if_exists(spark, f"{location}/readings")
+    return fleet.merge_plant_readings(merge_candidates(t) if stored is None else stored).select(*fleet.MERGED_COLUMNS)
 
 
 def fleet_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,6 +150,7 @@ _MERGED_SQL = """
   FROM merged GROUP BY plant_id, role, column_name, sample_date
 )
 """
+MERGED_READINGS_SQL = TELEMETRY_SQL_CTES + _MERGED_SQL
 _INVERTER_POWER = ("role = 'inverters' AND (contains(column_name, 'PowerActive') "
                    "OR (contains(column_name, 'INVC_') AND contains(column_name, 'Active Power')))")
 MERGE_PLANT_READINGS_SQL = TELEMETRY_SQL_CTES + _MERGED_SQL + (
