@@ -52,7 +52,8 @@ def _marked_documents(docs: DataFrame, shingles: DataFrame, width: int) -> DataF
     just A-Z, which is faster and only adds candidates.  The words themselves
     stay behind: each of these many rows would carry a copy of them.
     """
-    text = F.lower(F.coalesce("text", F.lit("")))
+    # A capital sigma becomes another letter at a word's end, which depends on what surrounds the word.
+    text = F.replace(F.lower(F.coalesce("text", F.lit(""))), F.lit("ς"), F.lit("σ"))
     words = F.array_remove(F.split(text, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
     places = (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), words.alias("words"))
               .withColumn("n_words", F.size("words"))
@@ -106,7 +107,7 @@ def mark_benchmark(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, Data
     widths = sorted({SHINGLE_WORDS} | {r.width for r in sized.select("width").distinct().collect()})
     candidates = []
     for width in reversed(widths):
-        lowered = sized.where(F.col("width") == width).select("window", F.expr("transform(window, w -> lower(w)) as low"))
+        lowered = sized.where(F.col("width") == width).select("window", F.expr("transform(window, w -> replace(lower(w), 'ς', 'σ')) as low"))
         placed = stored(lowered.select("window", F.posexplode_outer(F.expr(_shingles("low", width)))
                                        .alias("offset", "shingle")), "window-shingles")
         marks = stored(_marked_documents(docs, placed, width), "benchmark-marks")

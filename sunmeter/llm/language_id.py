@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunmeter.llm.columns import stored
@@ -23,10 +23,9 @@ from sunmeter.llm.columns import stored
 RUN = 48  # bytes read in one go
 UNITS = 8  # hidden units in each direction
 SAMPLE_TEXTS = 128  # most texts per language to learn from
-SAMPLE_CHARS = 2000  # most characters of each of them
+SAMPLE_CHARS, SAMPLE_PLACES = 2000, 8  # most characters of each of them, and the places they come from
 STEPS, BATCH, RATE = 350, 256, 0.02
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -118,7 +117,7 @@ def train(texts: list[str], labels: list[str], seed: int = 3) -> Network:
     weights = [net.inputs, net.hidden, net.bias, net.out, net.out_bias]
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, STEPS + 1):
-        goal = np.arange(BATCH) % len(pools)
+        goal = np.arange(step * BATCH, (step + 1) * BATCH) % len(pools)
         runs = np.stack([pools[k][i:i + RUN] for k in goal for i in [rng.integers(len(pools[k]) - RUN)]])
         rate = RATE * (1 - step / (STEPS + 1))
         for w, g, m, s in zip(weights, net.gradients(runs, goal), mean, square):
@@ -131,7 +130,7 @@ def train(texts: list[str], labels: list[str], seed: int = 3) -> Network:
 def classify(net: Network, texts: list[str | None]) -> tuple[list[str], list[float]]:
     """Language and its probability for each text, from all of its bytes."""
     names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-    coded = [(i, t.encode()) for i, t in enumerate(texts) if t and LETTER.search(t)]
+    coded = [(i, t.encode()) for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
     if not coded:
         return names, scores
     n_runs = [-(-len(c) // RUN) for _, c in coded]
@@ -148,6 +147,14 @@ def classify(net: Network, texts: list[str | None]) -> tuple[list[str], list[flo
     return names, scores
 
 
+def _excerpt() -> Column:
+    """The text, or pieces from its beginning to its end if it is long."""
+    size = SAMPLE_CHARS // SAMPLE_PLACES
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PLACES - 1)), lambda k: F.substr(
+        "text", 1 + F.floor(k * (F.length("text") - size) / (SAMPLE_PLACES - 1)).cast("int"), F.lit(size)))
+    return F.when(F.length("text") <= SAMPLE_CHARS, F.col("text")).otherwise(F.array_join(pieces, " "))
+
+
 def learn(docs: DataFrame) -> Network | None:
     """Train on rows with ``text`` and a non-null ``lang``.
 
@@ -159,7 +166,7 @@ def learn(docs: DataFrame) -> Network | None:
             .select("lang", F.pmod(digest, F.lit(SAMPLE_TEXTS)).alias("slot"), digest.alias("digest"), "text"))
     chosen = stored(rows.groupBy("lang", "slot").agg(F.min("digest").alias("digest")), "language-sample")
     sample = (rows.join(F.broadcast(chosen), ["lang", "slot", "digest"])
-              .select("lang", "digest", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+              .select("lang", "digest", _excerpt().alias("text"))
               .distinct().orderBy("lang", "digest", "text").collect())
     return train([r.text for r in sample], [r.lang for r in sample]) if sample else None
 

@@ -13,7 +13,7 @@ character is left out of each, so short lines meet under all those forms.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunmeter.llm.columns import stored
@@ -23,6 +23,7 @@ from sunmeter.session import checkpoint_root
 
 EDITS = 2
 LONG = 24  # characters; a pair with a shorter line may differ by one edit
+CHARS_PER_EDIT = 12  # a line may replace another with so many characters for each edit
 LETTERS = "etaoinshrd"  # letters counted, each modulo 8 in three bits
 
 # SQL for a text without its repeated lines: flags for all lines up to the last
@@ -74,7 +75,16 @@ def _shortened() -> str:
 
 def similar_line_links(lines: DataFrame) -> DataFrame:
     """Pairs (src, dst) of different lines within ``EDITS`` edits, or one edit
-    if either is under ``LONG`` characters; src is the smaller id.
+    if either is under ``LONG`` characters; src is the smaller id."""
+    return _judged_links(lines).drop("same")
+
+
+def _judged_links(lines: DataFrame) -> DataFrame:
+    """The links of ``similar_line_links`` and whether one line can stand for the
+    other (``same``).
+
+    It can if both are equal but for punctuation at their end, or have the same
+    digits and at most one edit in ``CHARS_PER_EDIT`` characters.
 
     ``lines`` has ``id`` (the same for equal lines only) and ``line``.  Repeated
     lines are dropped after their keys are made, which moves less than the text.
@@ -95,16 +105,25 @@ def similar_line_links(lines: DataFrame) -> DataFrame:
                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     used = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     texts = stored(lines.join(used, "id").select("id", "line").dropDuplicates(["id"]), "compared-lines")
-    allowed = F.when(F.least(F.length("line_a"), F.length("line_b")) < LONG, 1).otherwise(EDITS)
+    shorter, edits = F.least(F.length("line_a"), F.length("line_b")), F.levenshtein("line_a", "line_b", EDITS)
+
+    def without(pattern: str, of: str) -> Column:
+        return F.regexp_replace(of, pattern, "")
+
+    ending, no_digit = r"\p{P}+$", r"[^\p{N}]"
+    same = (((without(ending, "line_a") == without(ending, "line_b")) & (without(ending, "line_a") != ""))
+            | ((without(no_digit, "line_a") == without(no_digit, "line_b")) & (edits * CHARS_PER_EDIT <= shorter)))
+    allowed = F.when(shorter < LONG, 1).otherwise(EDITS)
     return (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-            .where(F.levenshtein("line_a", "line_b", EDITS).between(0, allowed)).select(F.col("a").alias("src"), F.col("b").alias("dst")))
+            .where(edits.between(0, allowed)).select(F.col("a").alias("src"), F.col("b").alias("dst"), same.alias("same")))
 
 
 def _line_classes(places: DataFrame, links: DataFrame) -> DataFrame:
     """Every line that occurs again or has links: id, class_id (smallest id of
-    its class), n_links and the first place of the class."""
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    its class), n_links and ``first``, the place of what stands for it: the class's
+    first line if that can, else its own first occurrence."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "same"))
     linked = (connected_components(links).withColumnRenamed("node", "id")
               .join(both.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n_links")), "id"))
     place = F.struct("doc_id", "row", "at")
@@ -112,15 +131,21 @@ def _line_classes(places: DataFrame, links: DataFrame) -> DataFrame:
              .join(linked, "id", "left").where("component IS NOT NULL OR low != high")
              .select("id", "low", F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
     lines = stored(lines, "lines-found-again")
-    return lines.join(lines.groupBy("class_id").agg(F.min("low").alias("first")), "class_id").drop("low")
+    heads = lines.groupBy("class_id").agg(F.min(F.struct("low", "id")).alias("head"))
+    replaced = both.where("same").select(F.col("src").alias("id"), F.col("dst").alias("by"))
+    lines = lines.join(heads, "class_id").withColumn("by", F.col("head.id"))
+    return (lines.join(replaced.withColumn("stands", F.lit(True)), ["id", "by"], "left")
+            .select("id", "class_id", "n_links", F.when(F.col("stands"), F.col("head.low")).otherwise(F.col("low")).alias("first")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Every document's lines with their classes, and its text without repeats.
 
     Lines linked by at most ``EDITS`` edits (one for short lines), directly or
-    through others, are one class.  All its lines but the first, by document id
-    and place, are repeated.  Columns: doc_id, n_lines, n_repeated, lines and
+    through others, are one class.  A line is repeated if an equal one comes
+    earlier, by document id and place, or if the first line of its class is
+    linked to it and can stand for it: lines with other digits, or short ones
+    with another letter, stay.  Columns: doc_id, n_lines, n_repeated, lines and
     kept (the text without repeated lines).  ``lines`` has at (from 0),
     class_id, n_links (different lines linked to this one) and repeated.  Blank
     lines are kept and not counted.  Null texts have no lines and stay null; null ids
@@ -128,7 +153,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     places = stored(_lines(docs).select("row", "doc_id", "at", F.xxhash64("line").alias("id")), "line-places")
-    links = stored(similar_line_links(_lines(docs).select(F.xxhash64("line").alias("id"), "line")), "line-links")
+    links = stored(_judged_links(_lines(docs).select(F.xxhash64("line").alias("id"), "line")), "line-links")
     again = F.coalesce(F.struct("doc_id", "row", "at") != F.col("first"), F.lit(False))
     line = F.struct("at", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     again.alias("repeated"))

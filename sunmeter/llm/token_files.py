@@ -54,7 +54,7 @@ class WordEncoder(dict):
         if len(self) > CACHED_WORDS:
             self.clear()
         parts = self.LETTERS.fullmatch(word)
-        if parts and parts[2]:
+        if parts and parts[2] and self._stays_letters(parts[1]):
             ids = self[parts[1]] + self[parts[2]]
         elif parts and word != word.lower() and word.isascii():
             ids = self[word.lower()]
@@ -65,6 +65,12 @@ class WordEncoder(dict):
         self[word] = ids
         return ids
 
+    def _stays_letters(self, word: str) -> bool:
+        """Whether normalising leaves only letters; some become a letter and a
+        mark, which goes together with punctuation after it."""
+        normalizer = self.tokenizer.normalizer
+        return word.isascii() or normalizer is None or normalizer.normalize_str(word).isalpha()
+
     def _plain(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
