@@ -7,7 +7,6 @@ import itertools
 import math
 import os
 import random
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
