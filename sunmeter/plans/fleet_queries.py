@@ -29,9 +29,8 @@ def merge_plant_readings(spark: SparkSession, folder: str, location: str | None
     """
     t = open_telemetry(spark, folder)
     location = location or fresh_location(spark, "plant_readings")
-    store.add_exports(merge_candidates(t), t.workbooks.select("file_id"), location)
-    stored = store.read_if_exists(spark, f"{location}/readings")
-    return fleet.merge_plant_readings(merge_candidates(t) if stored is None else stored).select(*fleet.MERGED_COLUMNS)
+    stored = store.add_exports(merge_candidates(t), t.workbooks.select("file_id"), location)
+    return fleet.merge_plant_readings(stored).select(*fleet.MERGED_COLUMNS)
 
 
 def fleet_daily_energy(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,22 +78,25 @@ def upsert_plant_readings(candidates: DataFrame, location: str) -> DataFrame:
     return merge_plant_readings(stored_plant_readings(candidates.sparkSession, location))
 
 
-def add_exports(candidates: DataFrame, exports: DataFrame, location: str) -> None:
-    """Store the readings of exports that aren't stored yet.
+def add_exports(candidates: DataFrame, exports: DataFrame, location: str) -> DataFrame:
+    """Store the readings of exports that aren't stored yet; returns all stored ones, not merged.
 
     ``exports`` has one row per export with its file_id.  Their rows are listed
     under ``<location>/exports`` after their readings are written, so an
     interrupted run is made up for by the next one (readings written twice merge
     into one), and a run without new exports writes nothing.
     """
-    known = read_if_exists(exports.sparkSession, f"{location}/exports")
+    spark, readings = exports.sparkSession, candidates.withColumn("sample_date", F.to_date("sample_time"))
+    known = read_if_exists(spark, f"{location}/exports")
     if known is not None:
         exports = exports.join(known.select("file_id"), "file_id", "left_anti")
-    if exports.isEmpty():
-        return
-    (candidates.withColumn("sample_date", F.to_date("sample_time")).join(exports.select("file_id"), "file_id", "left_semi")
-     .write.mode("append").partitionBy("sample_date").parquet(f"{location}/readings"))
-    exports.write.mode("append").parquet(f"{location}/exports")
+    if not exports.isEmpty():
+        (readings.join(exports.select("file_id"), "file_id", "left_semi")
+         .write.mode("append").partitionBy("sample_date").parquet(f"{location}/readings"))
+        exports.write.mode("append").parquet(f"{location}/exports")
+    if not exists(spark, f"{location}/readings"):
+        return readings.where(F.lit(False))
+    return spark.read.schema(readings.schema).parquet(f"{location}/readings")  # there may be no file to take it from
 
 
 def stored_plant_readings(spark: SparkSession, location: str) -> DataFrame:
