@@ -25,10 +25,9 @@ from sunmeter.operators.joins import broadcast_if_small, spread
 DEFAULT_DAYS = ("2021-01-01", "2021-01-02")
 # Sampling step of the exports, in minutes.
 INTERVAL_MINUTES = 5
-TIMED_COLUMNS = ["file_id", "role", "sheet_idx", "sheet", "row_idx", "raw_time", "raw_kind",
-                 "sample_time", "sample_date"]
-NAMED_READING_COLUMNS = ["file_id", "role", "row_idx", "col_idx", "column_name", "sample_time",
-                         "sample_date", "value"]
+# Stored form of cleaned rows: one row per sample, its cells as numbers in header order.
+SAMPLES_SCHEMA = ("file_id bigint, sheet_idx int, sheet string, row_idx int, raw_time string, raw_kind string, time_col int, "
+                  "sample_time timestamp_ntz, readings array<double>, role string, sample_date date")
 
 
 def as_dates(days: Iterable) -> list[dt.date]:
@@ -110,6 +109,35 @@ def clean_samples(sheet_rows: DataFrame, catalog: DataFrame, days: Iterable | No
     return number_samples(kept_rows(sheet_rows, catalog, days))
 
 
+def wide_samples(sheet_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every data row of a timed role sheet with its time parsed and its cells as numbers.
+
+    ``readings`` has one element per header position: the cell as ``cell_value``
+    reads it, NULL at the time column.  Rows with an unreadable time are kept,
+    with NULL sample_time and sample_date.  Columns as in SAMPLES_SCHEMA.
+    """
+    position = F.sequence(F.lit(0), F.col("n_cols") - 1)
+    readings = F.transform(position, lambda i: F.when(i != F.col("time_col"), cell_value(F.col("cells"), F.col("kinds"), i)))
+    return (timed_rows(sheet_rows, catalog)
+            .select("file_id", "sheet_idx", "sheet", "row_idx", "raw_time", "raw_kind", "time_col", "sample_time",
+                    readings.alias("readings"), "role", F.to_date("sample_time").alias("sample_date")))
+
+
+def unpivot_samples(samples: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """Long readings of wide samples, as ``unpivot_rows`` gives them for sheet rows.
+
+    With ``catalog`` each reading also carries its channel's column_name.
+    """
+    names = []
+    if catalog is not None:
+        layout = sheet_layout(catalog).select("file_id", "role", "column_names")
+        width = F.aggregate("column_names", F.lit(0), lambda total, name: total + F.length(name) + 24)
+        samples = samples.join(broadcast_if_small(layout, row_bytes=96, extra_bytes=width), ["file_id", "role"])
+        names = [F.get("column_names", F.col("col_idx")).alias("column_name")]
+    return (samples.select("*", F.posexplode("readings").alias("col_idx", "value")).where("col_idx != time_col")
+            .select("file_id", "role", "row_idx", "col_idx", "sample_time", "sample_date", "value", *names))
+
+
 def unpivot_rows(rows: DataFrame, with_names: bool = False) -> DataFrame:
     """Long readings of kept rows: one row per non-time header position.
 

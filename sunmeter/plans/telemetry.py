@@ -1,24 +1,23 @@
 """Shared inputs of the jobs: the tables of one folder and what derives from them.
 
 Cleaning is done once per input and shared by every report, as a data team
-stages a cleaned table and runs many reports on it.  On first use,
-``open_telemetry`` writes three tables under the shared checkpoint folder:
+stages a cleaned table and runs many reports on it.  The first job that needs
+them writes these tables under the shared checkpoint folder:
 
-* ``catalog``  - every header position with role and names (small);
-* ``timed``    - every data row of a timed role sheet with its parsed time;
-* ``readings`` - long readings of all days with their channel names,
-  partitioned by role and sample_date, so a report on some days or one role
-  reads only those folders;
+* ``catalog`` - every header position with role and names (small);
+* ``samples`` - every data row of a timed role sheet with its parsed time and
+  its cells as numbers, by role and day, so a report on some days or one role
+  reads only those folders and makes long readings of nothing else;
+* ``merged``  - for fleet reports, one reading per plant, channel and time, by day.
 
-and, when a fleet report asks for it, ``merged`` (one reading per plant,
-channel and time, partitioned by sample_date).  The tables are keyed by a
-fingerprint of the input files, so changed inputs are cleaned again.
+The tables are keyed by a fingerprint of the input files: later sessions read
+what an earlier one stored, and changed inputs are cleaned again.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +25,15 @@ from pyspark.sql import functions as F
 
 from sunmeter.operators import catalog as cat
 from sunmeter.operators import cleaning, fleet, kpis
-from sunmeter.session import fresh_location
+from sunmeter.session import checkpoint_root
 from sunmeter.sources import store, tables
 
 # Tables whose content the stored results depend on.
 SOURCE_TABLES = ("sheet_rows", "role_aliases", "workbooks")
+# Part of the stored tables' location; raise it when cleaning changes what they hold.
+LAYOUT = 2
+MERGED_SCHEMA = ("plant_id bigint, role string, column_name string, sample_time timestamp_ntz, value double, "
+                 "file_id bigint, row_idx int, received_at timestamp_ntz, sample_date date")
 _OPEN: dict[tuple, "Telemetry"] = {}
 
 
@@ -51,26 +54,31 @@ def input_fingerprint(spark: SparkSession, folder: str, names: Iterable[str] = S
 
 
 def open_telemetry(spark: SparkSession, folder: str) -> "Telemetry":
-    """The telemetry of ``folder``, cleaned at most once per session and input."""
-    folder = folder.rstrip("/")
-    key = (spark.sparkContext.applicationId, folder, input_fingerprint(spark, folder))
+    """The telemetry of ``folder``, cleaned at most once per input."""
+    folder, state = folder.rstrip("/"), input_fingerprint(spark, folder)
+    key = (spark.sparkContext.applicationId, folder, state)
     found = _OPEN.get(key)
     if found is None:
-        found = _OPEN[key] = Telemetry(spark, folder)
+        found = _OPEN[key] = Telemetry(spark, folder, f"{checkpoint_root(spark)}/sunmeter/telemetry/{LAYOUT}-{state}")
     return found
 
 
 class Telemetry:
     """Telemetry tables stored as Parquet in ``folder`` and their cleaned forms."""
 
-    def __init__(self, spark: SparkSession, folder: str, location: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, location: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._location = location
+        self.location = location
 
-    @cached_property
-    def location(self) -> str:
-        return self._location or fresh_location(self.spark, "telemetry")
+    def _stored(self, name: str, make: Callable[[], DataFrame], schema: str | None = None,
+                partition_by: Sequence[str] = ()) -> DataFrame:
+        """The stored table ``name``, made first if no session has stored it yet."""
+        location = f"{self.location}/{name}"
+        try:
+            return store.read_table(self.spark, location, schema)
+        except FileNotFoundError:
+            return store.write_table(make(), location, partition_by)
 
     @cached_property
     def sheet_rows(self) -> DataFrame:
@@ -99,43 +107,19 @@ class Telemetry:
     @cached_property
     def catalog(self) -> DataFrame:
         """The stored channel catalog."""
-        return store.write_table(cat.channel_catalog(self.sheet_rows, self.role_aliases),
-                                 f"{self.location}/catalog")
-
-    def _materialize_rows(self) -> tuple[DataFrame, DataFrame]:
-        rows = cleaning.timed_rows(self.sheet_rows, self.catalog).persist()
-        try:
-            timed = store.write_table(rows.withColumn("sample_date", F.to_date("sample_time"))
-                                      .select(*cleaning.TIMED_COLUMNS), f"{self.location}/timed")
-            kept = rows.where(F.col("sample_time").isNotNull()).withColumn("sample_date", F.to_date("sample_time"))
-            readings = store.write_readings(cleaning.unpivot_rows(kept, with_names=True), f"{self.location}/readings")
-        finally:
-            rows.unpersist()
-        return timed, readings.select(*cleaning.NAMED_READING_COLUMNS).withColumn(
-            "sample_date", F.col("sample_date").cast("date"))
+        return self._stored("catalog", lambda: cat.channel_catalog(self.sheet_rows, self.role_aliases))
 
     @cached_property
-    def _stored_rows(self) -> tuple[DataFrame, DataFrame]:
-        return self._materialize_rows()
-
-    @property
     def timed(self) -> DataFrame:
-        """Every data row of a timed role sheet with raw and parsed time."""
-        return self._stored_rows[0]
-
-    @property
-    def all_readings(self) -> DataFrame:
-        """Long readings of all days, with column_name."""
-        return self._stored_rows[1]
+        """Every data row of a timed role sheet with raw and parsed time and its readings."""
+        return self._stored("samples", lambda: store.by_role_and_day(cleaning.wide_samples(self.sheet_rows, self.catalog)),
+                            cleaning.SAMPLES_SCHEMA, ["role", "sample_date"])
 
     def samples(self, days: Iterable | None = cleaning.DEFAULT_DAYS) -> DataFrame:
         return cleaning.number_samples(cleaning.kept_times(self.timed, days))
 
     def readings(self, days: Iterable | None = cleaning.DEFAULT_DAYS, with_names: bool = False) -> DataFrame:
-        df = self.all_readings
-        if days is not None:
-            df = df.where(F.col("sample_date").isin(cleaning.as_dates(days)))
-        return df if with_names else df.drop("column_name")
+        return cleaning.unpivot_samples(cleaning.kept_times(self.timed, days), self.catalog if with_names else None)
 
     def energy(self, days: Iterable | None = cleaning.DEFAULT_DAYS,
                interval_minutes: float = cleaning.INTERVAL_MINUTES) -> DataFrame:
@@ -144,10 +128,8 @@ class Telemetry:
     @cached_property
     def merged(self) -> DataFrame:
         """One reading per plant, role, channel and time across exports (stored)."""
-        merged = fleet.merge_plant_readings(fleet.merge_candidates(self.readings(None, with_names=True),
-                                                                   self.workbooks))
-        return (store.write_table(merged, f"{self.location}/merged", ["sample_date"])
-                .withColumn("sample_date", F.col("sample_date").cast("date")))
+        return self._stored("merged", lambda: fleet.merge_plant_readings(
+            fleet.merge_candidates(self.readings(None, with_names=True), self.workbooks)), MERGED_SCHEMA, ["sample_date"])
 
 
 # Reference SQL (DuckDB dialect) over the tables registered as views under their

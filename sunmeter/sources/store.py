@@ -9,6 +9,8 @@ job that stops half-way therefore leaves the last complete state readable.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,26 +35,50 @@ def read_if_exists(spark: SparkSession, location: str) -> DataFrame | None:
     return spark.read.parquet(location) if exists(spark, location) else None
 
 
-def _versions(spark: SparkSession, location: str) -> list[int]:
+def children(spark: SparkSession, location: str) -> list[str]:
+    """Names in the folder ``location``; none if there is no such folder."""
     files, path = _folder(spark, location)
-    names = [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
-    return sorted(int(name[1:]) for name in names if name[:1] == "v" and name[1:].isdigit())
+    return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+
+
+def _versions(spark: SparkSession, location: str) -> list[tuple[int, str]]:
+    """Number and folder name of every version, complete or not, oldest first."""
+    named = [(re.fullmatch(r"v(\d+)(-\w+)?", name), name) for name in children(spark, location)]
+    return sorted((int(match[1]), name) for match, name in named if match)
 
 
 def write_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as the newest version of the table; returns it read back."""
+    """Write ``df`` as the newest version of the table; returns it read back.
+
+    Versions have unique names, so two sessions that write at the same time
+    don't disturb each other.
+    """
     spark = df.sparkSession
-    version = f"{location}/v{max(_versions(spark, location), default=0) + 1}"
+    newest = max((number for number, _ in _versions(spark, location)), default=0)
+    version = f"{location}/v{newest + 1}-{uuid.uuid4().hex[:8]}"
     df.write.partitionBy(*partition_by).parquet(version)
-    return spark.read.parquet(version)
+    return spark.read.schema(df.schema).parquet(version).select(*df.columns)
+
 
+def read_table(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """The newest complete version of a table that ``write_table`` wrote.
 
-def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """The newest complete version of a table that ``write_table`` wrote."""
-    complete = [v for v in _versions(spark, location) if exists(spark, f"{location}/v{v}/_SUCCESS")]
+    ``schema`` is needed for a partitioned table that may be empty.
+    """
+    complete = [name for _, name in _versions(spark, location) if exists(spark, f"{location}/{name}/_SUCCESS")]
     if not complete:
         raise FileNotFoundError(f"no complete table at {location}")
-    return spark.read.parquet(f"{location}/v{complete[-1]}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{location}/{complete[-1]}")
+
+
+def by_role_and_day(samples: DataFrame) -> DataFrame:
+    """Rows brought together by role and day before a partitioned write.
+
+    Without it every task would write a small file for each role and day that it
+    holds.  Adaptive execution splits a role and day that is too large for one task.
+    """
+    return samples.hint("rebalance", F.col("role"), F.col("sample_date"))
 
 
 def write_readings(readings: DataFrame, location: str) -> DataFrame:
