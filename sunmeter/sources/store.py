@@ -16,8 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunmeter.operators.fleet import MERGE_KEY, merge_plant_readings
-
 
 def _folder(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -91,19 +89,6 @@ def write_readings(readings: DataFrame, location: str) -> DataFrame:
     return write_table(readings, location, ["role", "sample_date"])
 
 
-def upsert_plant_readings(candidates: DataFrame, location: str) -> DataFrame:
-    """Add readings to the stored plant readings and return the merged table.
-
-    ``candidates`` has the merge key plus value, file_id, row_idx and
-    received_at.  Adding the same exports again, wholly or in part, changes
-    nothing in the merged table.
-    """
-    (candidates.select(*MERGE_KEY, "value", "file_id", "row_idx", "received_at",
-                       F.to_date("sample_time").alias("sample_date"))
-     .write.mode("append").partitionBy("sample_date").parquet(location))
-    return merge_plant_readings(stored_plant_readings(candidates.sparkSession, location))
-
-
 def add_exports(candidates: DataFrame, exports: DataFrame, location: str) -> DataFrame:
     """Store the readings of exports that aren't stored yet; returns all stored ones, not merged.
 
@@ -123,8 +108,3 @@ def add_exports(candidates: DataFrame, exports: DataFrame, location: str) -> Dat
     if not exists(spark, f"{location}/readings"):
         return readings.where(F.lit(False))
     return spark.read.schema(readings.schema).parquet(f"{location}/readings")  # there may be no file to take it from
-
-
-def stored_plant_readings(spark: SparkSession, location: str) -> DataFrame:
-    """All readings added so far, not merged; a filter on sample_date reads only those days."""
-    return spark.read.parquet(location).withColumn("sample_date", F.col("sample_date").cast("date"))
