@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunmeter.functions.headers import component_id
+from sunmeter.operators.catalog import ROLES
 from sunmeter.operators.cleaning import INTERVAL_MINUTES
 from sunmeter.operators.fleet import MERGE_KEY, SLOTS_PER_DAY, inverter_power_rows
 from sunmeter.operators.kpis import energy_expr
-from sunmeter.operators.selection import is_fleet_mppt
+from sunmeter.operators.selection import is_fleet_mppt, is_inverter_power
 
 DAYLIGHT = (7, 17)  # hours, the second one excluded
 CHANNEL_DAY = ["plant_id", "column_name", "sample_date"]
@@ -166,3 +167,103 @@ def maintenance_worklist(dead: DataFrame, stuck: DataFrame, inspections: DataFra
             .select("*", F.col("visit.inspected_at").alias("last_inspected_at"), F.col("visit.fault").alias("last_fault"))
             .drop("visit")
             .withColumn("open", ~F.coalesce(F.to_date("last_inspected_at") > F.col("last_day"), F.lit(False))))
+
+
+def inverter_warning_signs(merged: DataFrame) -> DataFrame:
+    """Each inverter's unusual temperature and voltage beside its share of plant energy, that day and the next.
+
+    A difference is an inverter's mean value minus the median of the plant's
+    other inverters at the same instant.  Columns: plant_id, component,
+    sample_date, temp_excess (largest difference), voltage_gap (largest absolute
+    one), energy_share, next_energy_share (NULL without power or a next day).
+    """
+    name = F.col("column_name")
+    is_power, is_temp, is_voltage = is_inverter_power(name), name.contains("Temperature"), name.contains("Voltage")
+    rows = (merged.where((F.col("role") == "inverters") & (is_power | is_temp | is_voltage))
+            .withColumn("component", component_id("column_name")))
+    instants = (rows.groupBy("plant_id", "component", "sample_date", "sample_time")
+                .agg(F.avg(F.when(is_temp, F.col("value"))).alias("temp"), F.avg(F.when(is_voltage, F.col("value"))).alias("voltage"),
+                     F.sum(F.when(is_power, F.col("value"))).alias("power"), F.max(is_power).alias("has_power"))
+                .groupBy("plant_id", "sample_date", "sample_time")
+                .agg(F.collect_list(F.struct("component", "temp", "voltage", "power", "has_power")).alias("inverters"))
+                .select("*", F.explode("inverters").alias("own")))
+
+    def difference(field: str) -> Column:
+        others = F.filter("inverters", lambda i: (i["component"] != F.col("own.component")) & i[field].isNotNull())
+        return F.col(f"own.{field}") - median_of(F.transform(others, lambda i: i[field]))
+
+    days = (instants.select("plant_id", "sample_date", "own.*", difference("temp").alias("temp_gap"), difference("voltage").alias("gap"))
+            .groupBy("plant_id", "component", "sample_date")
+            .agg(F.max("temp_gap").alias("temp_excess"), F.max(F.abs("gap")).alias("voltage_gap"),
+                 F.when(F.max("has_power"), F.coalesce(F.sum("power"), F.lit(0.0))).alias("power")))
+    total = F.sum("power").over(Window.partitionBy("plant_id", "sample_date"))
+    by_day = Window.partitionBy("plant_id", "component").orderBy("sample_date")
+    follows = F.lead("sample_date").over(by_day) == F.date_add("sample_date", 1)
+    return (days.withColumn("energy_share", F.when(total > 0, F.col("power") / total))
+            .withColumn("next_energy_share", F.when(follows, F.lead("energy_share").over(by_day))).drop("power"))
+
+
+def inverter_energy_losses(merged: DataFrame) -> DataFrame:
+    """Energy that each inverter lost per day by standing still, and that its missing readings hide.
+
+    An inverter is expected to run at the median share of plateau power that the
+    plant's producing inverters reach in the slot.  One without a plateau counts
+    as large as the median of the others.  Columns: plant_id, column_name,
+    sample_date, energy, stopped_energy, unrecorded_energy, blind_slots (no
+    inverter of the plant has a power, so nothing can be estimated).
+    """
+    slots = inverter_slots(merged)
+    levels = (slots.groupBy("plant_id", "sample_date", "slot")
+              .agg(F.median(F.when(F.col("power") > 0, F.col("power") / F.col("plateau_power"))).alias("level"),
+                   F.count("power").alias("n"))
+              .groupBy("plant_id", "sample_date")  # at most SLOTS_PER_DAY levels a day
+              .agg(F.collect_list(F.when(F.col("level").isNotNull(), F.struct("slot", "level"))).alias("levels"),
+                   (SLOTS_PER_DAY - F.count_if(F.col("n") > 0)).alias("blind_slots")))
+    days = (slots.groupBy(*CHANNEL_DAY)
+            .agg(F.first("plateau_power").alias("plateau_power"), F.collect_list(F.when(F.col("power") <= 0, F.col("slot"))).alias("stopped"),
+                 F.collect_list(F.when(F.col("power").isNotNull(), F.col("slot"))).alias("recorded")))
+    sizes = (days.groupBy("plant_id", "column_name").agg(F.first("plateau_power").alias("plateau_power"))
+             .groupBy("plant_id").agg(F.median("plateau_power").alias("usual_power")))
+
+    def expected(chosen) -> Column:
+        reached = F.aggregate(F.filter("levels", chosen), F.lit(0.0), lambda total, slot: total + slot["level"])
+        return F.coalesce(energy_expr(reached * F.coalesce("plateau_power", "usual_power"), INTERVAL_MINUTES), F.lit(0.0))
+
+    energy = (inverter_power_rows(merged).groupBy(*CHANNEL_DAY)
+              .agg(energy_expr(F.sum("value"), INTERVAL_MINUTES).alias("energy")))
+    return (days.join(levels, ["plant_id", "sample_date"]).join(sizes, "plant_id").join(energy, CHANNEL_DAY)
+            .select(*CHANNEL_DAY, "energy", expected(lambda s: F.array_contains("stopped", s["slot"])).alias("stopped_energy"),
+                    expected(lambda s: ~F.array_contains("recorded", s["slot"])).alias("unrecorded_energy"), "blind_slots"))
+
+
+def telemetry_gaps(merged: DataFrame, plants: DataFrame, workbooks: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Windows of the period for which no export of a plant holds telemetry of a role.
+
+    A role that a plant never reported is one gap over the whole period.
+    Columns: plant_id, role, gap_start, gap_end, missing_slots, claimed_by
+    (exports whose declared period covers a missing day).
+    """
+    start, end = F.lit(first_day).cast("date"), F.date_add(F.lit(last_day).cast("date"), 1)
+    slot = F.datediff("sample_date", start) * SLOTS_PER_DAY + slot_of_day("sample_time")
+    key = ["plant_id", "role"]
+    covered = (merged.where(F.col("value").isNotNull() & (F.col("sample_date") >= start) & (F.col("sample_date") < end))
+               .select(*key, slot.alias("slot")).distinct())
+    # The slots just before and after the period close the gaps at its ends.
+    ends = (plants.where("plant_id IS NOT NULL").select("plant_id").distinct()
+            .withColumn("role", F.explode(F.array(*[F.lit(role) for role in ROLES])))
+            .withColumn("slot", F.explode(F.array(F.lit(-1), F.datediff(end, start) * SLOTS_PER_DAY))))
+    before = F.lag("slot").over(Window.partitionBy(*key).orderBy("slot"))
+
+    def at(number: Column) -> Column:
+        return start.cast("timestamp_ntz") + F.make_dt_interval(mins=number * INTERVAL_MINUTES)
+
+    gaps = (covered.join(ends.select(*key).distinct(), key, "left_semi").unionByName(ends).withColumn("before", before)
+            .where("slot - before > 1")
+            .select(*key, at(F.col("before") + 1).alias("gap_start"), at(F.col("slot")).alias("gap_end"),
+                    (F.col("slot") - F.col("before") - 1).cast("long").alias("missing_slots"),
+                    at(F.col("slot") - 1).cast("date").alias("last_missing")))
+    periods = workbooks.where("period_start <= period_end").select("plant_id", "file_id", "period_start", "period_end")
+    claims = (gaps.join(periods, "plant_id")
+              .where("period_start <= last_missing AND period_end >= to_date(gap_start)")
+              .groupBy(*key, "gap_start").agg(F.countDistinct("file_id").alias("claimed_by")))
+    return gaps.drop("last_missing").join(claims, [*key, "gap_start"], "left").fillna(0, "claimed_by")

@@ -42,6 +42,22 @@ def maintenance_worklist(spark: SparkSession, folder: str) -> DataFrame:
                                           fleet.channel_name_keys(t.catalog, t.workbooks))
 
 
+def inverter_warning_signs(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature and voltage anomalies of each inverter beside its energy share that day and the next."""
+    return equipment.inverter_warning_signs(open_telemetry(spark, folder).merged)
+
+
+def inverter_energy_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy that each inverter lost per day by standing still or hides by missing readings."""
+    return equipment.inverter_energy_losses(open_telemetry(spark, folder).merged)
+
+
+def telemetry_gaps(spark: SparkSession, folder: str, first_day: str = "2020-12-29", last_day: str = "2021-01-06") -> DataFrame:
+    """Windows without telemetry of each plant and role, to request the data again."""
+    t = open_telemetry(spark, folder)
+    return equipment.telemetry_gaps(t.merged, t.plants, t.workbooks, first_day, last_day)
+
+
 # Reference SQL (DuckDB) over the merged readings.
 _POWER = ("role = 'inverters' AND (contains(column_name, 'PowerActive') "
           "OR (contains(column_name, 'INVC_') AND contains(column_name, 'Active Power')))")
@@ -115,3 +131,73 @@ SELECT plant_id, role, column_name, sample_date, count(*) AS n_compared,
        coalesce(sum(old), 0) * (5.0 / 60.0) AS first_energy, coalesce(sum(new), 0) * (5.0 / 60.0) AS last_energy
 FROM compared GROUP BY plant_id, role, column_name, sample_date
 """
+INVERTER_WARNING_SIGNS_SQL = MERGED_READINGS_SQL + f"""
+, rows AS (
+  SELECT *, split_part(column_name, ' -', 1) AS component, {_POWER} AS power FROM merged
+  WHERE {_POWER} OR (role = 'inverters' AND (contains(column_name, 'Temperature') OR contains(column_name, 'Voltage')))
+), instants AS (
+  SELECT plant_id, component, sample_date, sample_time, kind, avg(value) AS value
+  FROM rows, (VALUES ('Temperature'), ('Voltage')) k(kind) WHERE contains(column_name, kind) AND value IS NOT NULL GROUP BY ALL
+), gaps AS (
+  SELECT a.plant_id, a.component, a.sample_date, a.kind, any_value(a.value) - median(b.value) AS gap
+  FROM instants a JOIN instants b ON b.plant_id = a.plant_id AND b.sample_time = a.sample_time AND b.kind = a.kind AND b.component <> a.component
+  GROUP BY a.plant_id, a.component, a.sample_date, a.sample_time, a.kind
+), signs AS (
+  SELECT plant_id, component, sample_date, max(gap) FILTER (kind = 'Temperature') AS temp_excess, max(abs(gap)) FILTER (kind = 'Voltage') AS voltage_gap
+  FROM gaps GROUP BY ALL
+), totals AS (
+  SELECT plant_id, sample_date, sum(value) AS total FROM rows WHERE power GROUP BY ALL
+), shares AS (
+  SELECT r.plant_id, r.component, r.sample_date, coalesce(sum(r.value), 0) / any_value(t.total) AS share
+  FROM rows r JOIN totals t ON t.plant_id = r.plant_id AND t.sample_date = r.sample_date AND t.total > 0 WHERE r.power GROUP BY ALL
+)
+SELECT d.*, s.temp_excess, s.voltage_gap, a.share AS energy_share, b.share AS next_energy_share
+FROM (SELECT DISTINCT plant_id, component, sample_date FROM rows) d
+LEFT JOIN signs s ON s.plant_id = d.plant_id AND s.component = d.component AND s.sample_date = d.sample_date
+LEFT JOIN shares a ON a.plant_id = d.plant_id AND a.component = d.component AND a.sample_date = d.sample_date
+LEFT JOIN shares b ON b.plant_id = d.plant_id AND b.component = d.component AND b.sample_date = d.sample_date + 1
+"""
+INVERTER_ENERGY_LOSSES_SQL = INVERTER_CLIPPING_MINUTES_SQL[:INVERTER_CLIPPING_MINUTES_SQL.rindex("SELECT s.plant_id")] + f"""
+, sized AS (
+  SELECT c.plant_id, c.column_name, any_value(p.plateau) AS plateau, coalesce(any_value(p.plateau), median(o.plateau)) AS size
+  FROM (SELECT DISTINCT plant_id, column_name FROM slots) c
+  LEFT JOIN plateaus p ON p.plant_id = c.plant_id AND p.column_name = c.column_name AND p.plateau > 0
+  LEFT JOIN plateaus o ON o.plant_id = c.plant_id AND o.column_name <> c.column_name AND o.plateau > 0
+  GROUP BY c.plant_id, c.column_name
+), grid AS (
+  SELECT d.*, d.sample_date + to_minutes(CAST(5 * i AS BIGINT)) AS slot
+  FROM (SELECT DISTINCT plant_id, column_name, sample_date FROM slots) d, generate_series(0, 287) g(i)
+), filled AS (
+  SELECT g.*, s.power, z.size FROM grid g JOIN sized z ON z.plant_id = g.plant_id AND z.column_name = g.column_name
+  LEFT JOIN slots s ON s.plant_id = g.plant_id AND s.column_name = g.column_name AND s.slot = g.slot
+), estimated AS (
+  SELECT f.plant_id, f.column_name, f.sample_date, f.slot, any_value(f.power) AS power,
+         any_value(f.size) * median(p.power / z.plateau) FILTER (p.power > 0 AND p.column_name <> f.column_name) AS expected, count(p.power) AS seen
+  FROM filled f LEFT JOIN slots p ON p.plant_id = f.plant_id AND p.slot = f.slot
+  LEFT JOIN sized z ON z.plant_id = p.plant_id AND z.column_name = p.column_name GROUP BY f.plant_id, f.column_name, f.sample_date, f.slot
+)
+SELECT e.plant_id, e.column_name, e.sample_date, any_value(m.energy) AS energy,
+       coalesce(sum(expected) FILTER (power <= 0), 0) * 5 / 60 AS stopped_energy,
+       coalesce(sum(expected) FILTER (power IS NULL), 0) * 5 / 60 AS unrecorded_energy, count(*) FILTER (seen = 0) AS blind_slots
+FROM estimated e JOIN (
+  SELECT plant_id, column_name, sample_date, coalesce(sum(value), 0) * (5.0 / 60.0) AS energy FROM merged WHERE {_POWER} GROUP BY ALL) m
+  ON m.plant_id = e.plant_id AND m.column_name = e.column_name AND m.sample_date = e.sample_date
+GROUP BY e.plant_id, e.column_name, e.sample_date
+"""
+TELEMETRY_GAPS_SQL = MERGED_READINGS_SQL + """
+, missing AS (
+  SELECT p.plant_id, r.role, s.slot FROM (SELECT DISTINCT plant_id FROM plants WHERE plant_id IS NOT NULL) p,
+    (VALUES ('inverters'), ('strings'), ('trackers')) r(role),
+    generate_series(TIMESTAMP '2020-12-29', TIMESTAMP '2021-01-06 23:55:00', INTERVAL 5 MINUTE) s(slot)
+  EXCEPT SELECT plant_id, role, time_bucket(INTERVAL 5 MINUTE, sample_time) FROM merged WHERE value IS NOT NULL
+), runs AS (
+  SELECT *, slot - to_minutes(5 * row_number() OVER (PARTITION BY plant_id, role ORDER BY slot)) AS run FROM missing
+), gaps AS (
+  SELECT plant_id, role, min(slot) AS gap_start, max(slot) + INTERVAL 5 MINUTE AS gap_end, count(*) AS missing_slots, max(slot) AS last_slot
+  FROM runs GROUP BY plant_id, role, run
+)
+SELECT plant_id, role, gap_start, gap_end, missing_slots, (
+  SELECT count(DISTINCT file_id) FROM workbooks w WHERE w.plant_id = g.plant_id AND w.period_start <= w.period_end
+    AND w.period_start <= CAST(g.last_slot AS DATE) AND w.period_end >= CAST(g.gap_start AS DATE)) AS claimed_by
+FROM gaps g
+"""
