@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from sunmeter.operators import equipment
 from sunmeter.plans import landed_load
@@ -65,6 +66,41 @@ def test_corrections_compare_first_and_last_delivery(spark):
     assert [tuple(r)[4:] for r in equipment.redelivery_corrections(candidates).collect()] == [(3, 1, 1, 1, 1.0, 1.5)]
 
 
+def test_warning_signs_compare_with_the_other_inverters(spark):
+    readings = merged(spark, "inverters", {
+        "INV01 - PowerActive": {"10:00": 30.0}, "INV02 - PowerActive": {"10:00": 10.0, "10:05": None},
+        "INV01 - Temperature": {"10:00": 50.0, "10:05": 90.0}, "INV02 - Temperature": {"10:00": 40.0}, "INV03 - Temperature": {"10:00": 44.0},
+        "INV01 - Voltage": {"10:00": 600.0}, "INV03 - Voltage": {"10:00": 640.0}})
+    later = readings.where("column_name LIKE '%PowerActive' AND value > 0").withColumns(
+        {"sample_date": F.date_add("sample_date", 1), "value": F.lit(5.0)})
+    found = {(r.component, (r.sample_date - DAY).days): tuple(r)[3:] for r in equipment.inverter_warning_signs(readings.union(later)).collect()}
+    # At 10:05 no other inverter has a temperature to compare with.
+    assert found == {("INV01", 0): (8.0, 40.0, 0.75, 0.5), ("INV02", 0): (-7.0, None, 0.25, 0.5), ("INV03", 0): (-1.0, 40.0, None, None),
+                     ("INV01", 1): (None, None, 0.5, None), ("INV02", 1): (None, None, 0.5, None)}
+
+
+def test_losses_follow_the_producing_inverters(spark):
+    readings = merged(spark, "inverters", {
+        "INV01 - PowerActive": {"10:00": 100.0, "10:05": 100.0, "10:10": 100.0, "10:15": 60.0},
+        "INV02 - PowerActive": {"10:00": 0.0, "10:05": None, "10:15": 12.0}})
+    found = {r.column_name[:5]: [round(v, 6) for v in tuple(r)[3:]] for r in equipment.inverter_energy_losses(readings).collect()}
+    # INV02 has no plateau and counts as large as INV01: 100 lost at 10:00, 100 hidden at both 10:05 and 10:10.
+    assert found == {"INV01": [30.0, 0.0, 0.0, 284], "INV02": [1.0, round(100 / 12, 6), round(200 / 12, 6), 284]}
+
+
+def test_gaps_run_over_midnight_and_count_claims(spark):
+    readings = merged(spark, "inverters", {"a": {"00:00": 1.0, "23:45": 2.0, "23:50": None}, "b": {"00:07": 1.0}})
+    plants = spark.createDataFrame([(1,), (2,)], "plant_id long")
+    books = spark.createDataFrame([(1, 1, DAY, DAY), (1, 2, DAY + dt.timedelta(1), DAY + dt.timedelta(9)), (1, 3, None, DAY)],
+                                  "plant_id long, file_id long, period_start date, period_end date")
+    gaps = equipment.telemetry_gaps(readings, plants, books, "2021-01-01", "2021-01-02").collect()
+    midnight = at("00:00") + dt.timedelta(2)
+    assert sorted(tuple(g)[2:] for g in gaps if (g.plant_id, g.role) == (1, "inverters")) == [
+        (at("00:10"), at("23:45"), 283, 1), (at("23:50"), midnight, 290, 2)]
+    assert {(g.plant_id, g.role): tuple(g)[2:] for g in gaps if g.plant_id == 2} == {
+        (2, role): (at("00:00"), midnight, 576, 0) for role in ("inverters", "strings", "trackers")}
+
+
 def test_worklist_closes_after_a_later_visit(spark):
     dead = spark.createDataFrame([(1, "inverters", n, DAY, DAY) for n in ("a", "b", "c")],
                                  "plant_id long, role string, column_name string, first_day date, last_day date")
