@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunmeter.llm.license_texts import LICENSE_NOTICES, LICENSE_TEXTS
+
 THRESHOLD = 0.8
 
 # License names that must stand word by word.
@@ -32,19 +34,6 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Opening sentences of common license notices.
-NOTICES = {
-    "permission is hereby granted free of charge to any person obtaining a copy of this software "
-    "and associated documentation files": "mit",
-    "licensed under the apache license version 2 0": "apache",
-    "this program is free software you can redistribute it and or modify it under the terms of the "
-    "gnu general public license": "gpl",
-    "redistribution and use in source and binary forms with or without modification are permitted "
-    "provided that the following conditions are met": "bsd",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "this work is licensed under a creative commons attribution license": "cc-by",
-    "all rights reserved": "all-rights-reserved",
-}
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -54,6 +43,10 @@ def _words(text: str | None) -> list[str]:
     return WORD.findall((text or "").translate(LOWER))
 
 
+# (words, label) of every text that a block may match.
+NOTICES = [(" ".join(_words(text)), label) for label, text in (*LICENSE_TEXTS.items(), *LICENSE_NOTICES)]
+
+
 class Template:
     """A word set prepared for the filters; words come rarest first."""
 
@@ -99,7 +92,7 @@ class Template:
 
 def word_ranks(docs: DataFrame) -> dict[str, int]:
     """Template words ordered by the number of documents that use them."""
-    vocabulary = sorted({word for text in (*PHRASES, *NOTICES) for word in text.split()})
+    vocabulary = sorted({word for text in (*PHRASES, *(text for text, _ in NOTICES)) for word in text.split()})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, used = frozenset(vocabulary), Counter()
@@ -120,13 +113,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Columns: doc_id, n_words, n_base (places where a license name stands),
     first_word, last_word (smallest and largest word position, from 0, of
     those), base_labels (of names), labels (of names and notices), score
-    (largest share of a template found).  Null texts count as empty.
+    (largest share of a template found).  Null texts count as empty: no words,
+    places or labels.  Null and repeated ids are kept, other columns ignored.
     """
     rank = word_ranks(docs)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [Template(text, label, rank, 1.0) for text, label in PHRASES.items()]
-        notices = [Template(text, label, rank, THRESHOLD) for text, label in NOTICES.items()]
+        notices = [Template(text, label, rank, THRESHOLD) for text, label in NOTICES]
         rare = frozenset(word for t in (*names, *notices) for word in t.prefix)
 
         def in_order(words: list[str]) -> list[str]:
