@@ -51,9 +51,10 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://([^\s/@:]+:[^\s/@]+)@")
-SECRET = re.compile(r"[\"']?(?:\s{0,3}[=:]\s{0,3}|\s{1,3}(?:is|was):?\s{1,3})[\"']?([^\s\"'<>,;()]{5,}[^\s\"'<>,;().:?])")
-KEY = re.compile(r"(?:A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|github_pat_[A-Za-z0-9_]{22,}|xox[bp]-[A-Za-z0-9-]{10,}|"
-                 r"sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]{10,}(?:\.[A-Za-z0-9_-]{10,}){2})"
+SECRET = re.compile(r"[\"']?(?:\s{0,3}[=:]\s{0,3}|\s{1,3}(?:is|was):?\s{1,3})[\"']?"
+                    r"([^\s\"'<>,;()]{5,}[^\s\"'<>,;().:?])")
+KEY = re.compile(r"(?:A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|github_pat_[A-Za-z0-9_]{22,}|"
+                 r"xox[bp]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]{10,}(?:\.[A-Za-z0-9_-]{10,}){2})"
                  r"(?![A-Za-z0-9])")
 PRIVATE_KEY = re.compile(r"-----BEGIN (?:[A-Z0-9]+ ){0,3}PRIVATE KEY(?: BLOCK)?-----"
                          r"(?:[A-Za-z0-9+/=\s]*+-----END [A-Z0-9 ]{1,40}-----)?")
@@ -61,7 +62,8 @@ SSN = re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-
 # Ten digits written as in North America, and any number that follows a cue.
 TEL = re.compile(r"[2-9][0-9]{2}(?:\) ?[2-9][0-9]{2}[ .-]|([.-])[2-9][0-9]{2}\1)[0-9]{4}(?![0-9.-][0-9]|[0-9])")
 CUED_TEL = re.compile(r"(?:\s(?:number|no\.?|us|me|at|is)){0,3}[.:]?\s{0,3}(\(?[0-9][ ()./0-9-]{5,18}[0-9])(?![0-9])")
-ACCOUNT = re.compile(r"(?:\s(?:number|no\.?|id|is)){0,3}\s?[.:#]{0,2}\s{0,3}([A-Z]{0,3}[0-9](?:[ -]?[0-9]){5,16})(?![A-Za-z0-9])")
+ACCOUNT = re.compile(r"(?:\s(?:number|no\.?|id|is)){0,3}\s?[.:#]{0,2}\s{0,3}"
+                     r"([A-Z]{0,3}[0-9](?:[ -]?[0-9]){5,16})(?![A-Za-z0-9])")
 ADDRESS = re.compile(r"[0-9]{1,5}[A-Za-z]? (?:[A-Z][A-Za-z'.]{0,20} ){1,4}?"
                      r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Ct|Square|Place|Way)\b")
 
@@ -133,8 +135,9 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
             return
         if found := SSN.match(text, at):
             take("ssn", at, found.end(), True)
-        if at >= max(free["tel"], free["phone"]) and (found := TEL.match(text, at)) and (before == "(") == (text[at + 3] == ")"):
-            take("tel", at - (before == "("), found.end(), True)
+        if at >= max(free["tel"], free["phone"]) and (found := TEL.match(text, at)):
+            if (before == "(") == (text[at + 3] == ")"):
+                take("tel", at - (before == "("), found.end(), True)
         if at >= free["address"] and (found := ADDRESS.match(text, at)):
             take("address", at, found.end(), True)
 
