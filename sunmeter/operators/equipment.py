@@ -137,10 +137,14 @@ def redelivery_corrections(candidates: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("received_at", "file_id", (-F.col("row_idx")).alias("row"), "value"))
     last = F.max(F.struct("received_at", "file_id", "row_idx", "value"))
-    both = (candidates.groupBy(*MERGE_KEY).agg(first.alias("first"), last.alias("last"))
-            .where("first.file_id != last.file_id").withColumn("sample_date", F.to_date("sample_time")))
+    return delivery_changes(candidates.groupBy(*MERGE_KEY).agg(first.alias("first"), last.alias("last"))
+                            .withColumn("sample_date", F.to_date("sample_time")))
+
+
+def delivery_changes(deliveries: DataFrame) -> DataFrame:
+    """``redelivery_corrections`` of readings whose ``first`` and ``last`` delivery are known."""
     old, new = F.col("first.value"), F.col("last.value")
-    return (both.groupBy("plant_id", "role", "column_name", "sample_date")
+    return (deliveries.where("first.file_id != last.file_id").groupBy("plant_id", "role", "column_name", "sample_date")
             .agg(F.count(F.lit(1)).alias("n_compared"), F.count_if(old.isNull() & new.isNotNull()).alias("n_filled"),
                  F.count_if(old.isNotNull() & new.isNull()).alias("n_blanked"), F.count_if(old != new).alias("n_altered"),
                  energy_expr(F.sum(old), INTERVAL_MINUTES).alias("first_energy"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sunmeter.operators import equipment, fleet
-from sunmeter.plans.fleet_queries import MERGED_READINGS_SQL, merge_candidates
+from sunmeter.plans.fleet_queries import MERGED_READINGS_SQL
 from sunmeter.plans.telemetry import open_telemetry
 
 
@@ -31,7 +31,7 @@ def tracker_tracking_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def redelivery_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that re-delivered exports filled, blanked or altered."""
-    return equipment.redelivery_corrections(merge_candidates(open_telemetry(spark, folder)))
+    return equipment.delivery_changes(open_telemetry(spark, folder).deliveries)
 
 
 def maintenance_worklist(spark: SparkSession, folder: str) -> DataFrame:

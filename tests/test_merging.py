@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sunmeter.operators import catalog, cleaning, merging
+from sunmeter.operators import catalog, cleaning, equipment, merging
 
 SHEET_ROWS = "file_id bigint, sheet string, sheet_idx int, row_idx int, cells array<string>, kinds array<string>, error string"
 
@@ -34,3 +34,10 @@ def test_merging_moves_samples_not_readings(spark):
     samples, channels = ranked(spark, [export(1, ["a", "b"], ["1", "2"])])
     plan = samples._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression") == 1 and "Generate posexplode(readings" not in plan
+
+
+def test_first_and_last_delivery_across_headers(spark):
+    samples, channels = ranked(spark, [export(1, ["a", "b"], ["1", "2"]), export(2, ["b", "c"], ["3", None]), export(3, ["a", "b"], ["4", None])])
+    found = {r.column_name: tuple(r)[4:8] for r in equipment.delivery_changes(merging.deliveries(samples, merging.different_layouts(channels))).collect()}
+    # One reading each was compared; c came only once, and b was 2, then 3, then blank.
+    assert found == {"a": (1, 0, 0, 1), "b": (1, 0, 1, 0)}
