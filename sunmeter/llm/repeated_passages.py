@@ -1,10 +1,10 @@
 """Removing passages that already stand in an earlier document.
 
 Every byte covered by a run of ``SPAN`` bytes that also starts in a document
-with a smaller id is removed.  Equal runs are found by sorting all suffixes of
-many pieces of text together, column by column: each round puts one more symbol
-in front of every suffix, and a stable sort of the collection's Burrows-Wheeler
-transform gives the new order.
+with a smaller id is removed.  Equal runs are found by sorting the suffixes of
+many pieces of text together, column by column: each round puts the next symbols
+in front of every suffix, and a stable sort by them gives the new order.  Only
+suffixes that begin with a whole run are sorted, and only as deep as a run.
 
 To spread the work, each run is assigned to its smallest hash among its
 ``GRAM``-byte substrings, so equal runs share that key wherever they stand.
@@ -28,7 +28,7 @@ from sunmeter.llm.columns import stored
 
 SPAN = 50
 GRAM = 20
-PIECE_RUNS = 64  # runs in a piece at most, which bounds the rounds of a sort
+PIECE_RUNS = 64  # runs in a piece at most
 SORT_BYTES = 4 << 20  # text sorted at a time, unless one key has more
 HOT = 10000  # documents' pieces from which an equal piece or key is spread
 SALTS = 64
@@ -62,26 +62,28 @@ def run_keys(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, low[starts].view(np.int64)
 
 
-def sort_suffixes(texts: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All suffixes of the pieces in order, as (piece, length of the suffix).
+def sort_suffixes(texts: np.ndarray, begins: np.ndarray, lengths: np.ndarray, least: int = 0,
+                  depth: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces' suffixes of at least ``least`` symbols in order of their first
+    ``depth`` symbols (all if None), as (piece, length of the suffix).
 
-    ``texts`` holds the pieces back to back.  Before each round the order
-    covers suffixes shorter than the round; the transform is the symbol in
-    front of each.  Sorting it stably and adding that symbol gives the order of
-    the next longer ones; empty suffixes stay in front.
+    ``texts`` holds the pieces, which are UTF-8, back to back.  Each round puts the
+    next two symbols in front of what is sorted so far and sorts stably by them.
+    An end comes before every symbol.
     """
-    n = len(begins)
-    piece, size = np.arange(n, dtype=np.int32), np.zeros(n, np.int32)
-    empty = piece
-    ends = begins + lengths
-    for _ in range(int(lengths.max(initial=0))):
-        longer = size < lengths[piece]
-        piece, size = piece[longer], size[longer]
-        transform = texts[ends[piece] - size - 1]
-        order = np.argsort(transform, kind="stable")
-        piece = np.concatenate([empty, piece[order]])
-        size = np.concatenate([np.zeros(n, np.int32), size[order] + 1])
-    return piece, size
+    n, depth = len(begins), int(lengths.max(initial=0)) if depth is None else depth
+    of = np.repeat(np.arange(n, dtype=np.int32), lengths)
+    spaced = np.zeros(len(texts) + n + depth + 2, np.uint8)
+    spaced[np.arange(len(texts)) + of] = texts + np.uint8(1)  # UTF-8 has no byte 255
+    pairs = spaced[:-1].astype(np.uint16) << np.uint16(8) | spaced[1:]
+    counts = np.maximum(lengths - least + 1, 0)
+    of = np.repeat(np.arange(n, dtype=np.int32), counts)
+    offset = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+    start = (begins[of] + of + offset).astype(np.int32)
+    for k in range((depth - 1) // 2 * 2, -1, -2):
+        start = start[np.argsort(pairs[k:][start], kind="stable")]
+    piece = np.repeat(np.arange(n, dtype=np.int32), lengths + 1)[start]
+    return piece, begins[piece] + lengths[piece] + piece - start
 
 
 def earliest_owners(pieces: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,14 +92,12 @@ def earliest_owners(pieces: list[bytes], owners: np.ndarray) -> tuple[np.ndarray
     texts = np.frombuffer(b"".join(pieces), np.uint8)
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
     begins = np.cumsum(lengths) - lengths
-    piece, size = sort_suffixes(texts, begins, lengths)
-    whole = size >= SPAN
-    piece, size = piece[whole], size[whole]
+    piece, size = sort_suffixes(texts, begins, lengths, SPAN, SPAN)
     at = begins[piece] + lengths[piece] - size
     new = np.zeros(len(at), bool)
     new[:1] = True
     for k in range(SPAN):
-        symbols = texts[at + k]
+        symbols = texts[k:][at]
         new[1:] |= symbols[1:] != symbols[:-1]
     first = np.minimum.reduceat(owners[piece], np.flatnonzero(new)) if len(at) else owners[:0]
     return piece, at - begins[piece], first[np.cumsum(new) - 1]
