@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from sunmeter.operators import catalog, cleaning
+from sunmeter.operators.joins import broadcast_if_small
 from sunmeter.plans import dashboard_queries as dq
 from sunmeter.plans import report_queries as rq
+from tests.fixtures import SHEET_ROWS_SCHEMA, aliases, row
 
 
 def _plan(df) -> str:
@@ -21,3 +26,19 @@ def test_dashboard_series_stay_in_the_jvm(spark, data_dir):
     for query in (dq.mppt_tracker_series, dq.inverter_snapshot, dq.align_mppt_trackers):
         plan = _plan(query(spark, f"{data_dir}/sf0.001"))
         assert "Python" not in plan, query.__name__
+
+
+def test_many_header_names_do_not_shuffle_the_cells(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "broadcast_if_small", partial(broadcast_if_small, max_bytes=1000))
+    names = [f"INVC_{i:02d} - Active Power" for i in range(40)]  # more than 1000 bytes
+    rows = spark.createDataFrame([row(1, "Inverters", 0, 0, ["sample_time", *names]), row(1, "Inverters", 0, 1, ["2021-01-01 10:00:00", "5"])],
+                                 SHEET_ROWS_SCHEMA)
+    channels = catalog.channel_catalog(rows, aliases(spark)).localCheckpoint()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only what the library itself asks for
+    try:
+        samples = cleaning.wide_samples(rows, channels)
+        assert "BroadcastHashJoin" in _plan(samples) and "SortMergeJoin" not in _plan(samples)
+        assert [r.readings[:3] for r in samples.collect()] == [[None, 5.0, None]]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
