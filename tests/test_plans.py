@@ -42,3 +42,20 @@ def test_many_header_names_do_not_shuffle_the_cells(spark, monkeypatch):
         assert [r.readings[:3] for r in samples.collect()] == [[None, 5.0, None]]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_header_that_exports_share_is_sent_once(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "broadcast_if_small", partial(broadcast_if_small, max_bytes=5000))
+    names = [f"INVC_{i:02d} - Active Power" for i in range(40)]  # 5000 bytes hold two such headers, not twenty
+    rows = spark.createDataFrame([row(f, "Inverters", 0, i, cells) for f in range(1, 21)
+                                  for i, cells in enumerate([["sample_time", *names], ["2021-01-01 10:00:00", str(f)]])], SHEET_ROWS_SCHEMA)
+    channels = catalog.channel_catalog(rows, aliases(spark)).localCheckpoint()
+    samples = cleaning.wide_samples(rows, channels).localCheckpoint()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only what the library itself asks for
+    try:
+        readings = cleaning.unpivot_samples(samples, channels)
+        assert "SortMergeJoin" not in _plan(readings)
+        assert {(r.file_id, r.column_name, r.value) for r in readings.where("value IS NOT NULL").collect()} == {(f, names[0], float(f)) for f in range(1, 21)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
