@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sunmeter.operators import catalog as cat
 from sunmeter.operators import cleaning
+from sunmeter.operators.joins import broadcast_if_small
 from sunmeter.sources import store
 
 EXPORTS_SCHEMA = "file_id bigint"
@@ -54,6 +55,11 @@ def _next_run(spark: SparkSession, location: str) -> int:
     return max((int(name.split("-")[0]) for name in used), default=0) + 1
 
 
+def rows_of_exports(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The sheet rows of the listed files, found without shuffling any cell text."""
+    return sheet_rows.join(broadcast_if_small(files, row_bytes=16), "file_id", "left_semi")
+
+
 def add_exports(sheet_rows: DataFrame, role_aliases: DataFrame, location: str) -> None:
     """Clean and store the exports of ``sheet_rows`` that the store doesn't hold yet.
 
@@ -67,7 +73,7 @@ def add_exports(sheet_rows: DataFrame, role_aliases: DataFrame, location: str) -
         return
     number = _next_run(spark, location)
     run = f"{number}-{number}"
-    rows = sheet_rows.join(files, "file_id", "left_semi")
+    rows = rows_of_exports(sheet_rows, files)
     cat.channel_catalog(rows, role_aliases).write.parquet(f"{location}/catalog/{run}")
     catalog = spark.read.parquet(f"{location}/catalog/{run}")
     _write_samples(cleaning.wide_samples(rows, catalog).where("sample_time IS NOT NULL"), location, run)

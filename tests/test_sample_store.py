@@ -64,3 +64,15 @@ def test_an_interrupted_run_is_made_up_for(spark, tmp_path):
     assert _stored(spark, location) == []
     samples.add_exports(rows, aliases, location)
     assert len(_stored(spark, location)) == 2
+
+
+def test_new_exports_are_picked_without_shuffling_their_cells(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only what the library itself asks for
+    try:
+        rows = spark.createDataFrame(_export(1, "2021-01-01") + _export(2, "2021-01-02"), ROWS)
+        found = samples.rows_of_exports(rows, spark.createDataFrame([(2,)], "file_id bigint"))
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert {r.file_id for r in found.collect()} == {2}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
