@@ -61,13 +61,14 @@ def string_outage_windows(merged: DataFrame, daylight: tuple[int, int] = DAYLIGH
     sample_date, outage_slots (0 without an outage), outage_start.
     """
     strings = merged.where((F.col("role") == "strings") & is_fleet_mppt(F.col("column_name")) & _in_daylight(daylight))
-    slots = (strings.groupBy(*CHANNEL_DAY, slot_of_day("sample_time").alias("slot")).agg(F.max("value").alias("peak"))
-             .withColumn("inverter", component_id("column_name")))
-    # A channel at zero doesn't produce itself, so any producer is another one.
-    inverter = Window.partitionBy("plant_id", "inverter", "sample_date", "slot")
-    out = (F.col("peak") <= 0) & (F.max("peak").over(inverter) > 0)
-    return (slots.withColumn("out", out).groupBy(*CHANNEL_DAY)
-            .agg(_longest_run(F.sort_array(F.collect_list(F.when(F.col("out"), F.col("slot"))))).alias("run"))
+    slot = slot_of_day("sample_time")
+    # One row per channel and day with its slots, so that single readings are never shuffled.
+    days = (strings.groupBy(*CHANNEL_DAY, component_id("column_name").alias("inverter"))
+            .agg(F.collect_set(F.when(F.col("value") <= 0, slot)).alias("zero"), F.collect_set(F.when(F.col("value") > 0, slot)).alias("producing")))
+    inverter = Window.partitionBy("plant_id", "inverter", "sample_date")
+    others = F.flatten(F.collect_list("producing").over(inverter))
+    out = F.array_intersect(F.array_except("zero", "producing"), "others")
+    return (days.withColumn("others", others).withColumn("run", _longest_run(F.sort_array(out)))
             .select(*CHANNEL_DAY, F.col("run.length").cast("long").alias("outage_slots"),
                     (F.col("sample_date").cast("timestamp_ntz")
                      + F.make_dt_interval(mins=F.col("run.start") * INTERVAL_MINUTES)).alias("outage_start")))

@@ -33,6 +33,14 @@ def test_outages_need_a_producing_neighbour_and_break_at_gaps(spark):
     assert found == {dark: (3, at("07:00")), lit: (0, None)}
 
 
+def test_outages_are_found_without_shuffling_single_readings(spark):
+    name = "INV01 - MPPT1_STR01 - Normalized DC Power"
+    found = equipment.string_outage_windows(merged(spark, "strings", {name: {"10:00": 0.0, "10:01": 0.5}, name + ".1": {"10:00": 1.0}}))
+    assert {r.outage_slots for r in found.collect()} == {0}  # it produced later in the slot
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("slot" in line or "sample_time" in line for line in shuffles)
+
+
 def test_a_lone_spike_sets_no_plateau(spark):
     power = {"10:00": 90.0, "10:05": 100.0, "10:10": 99.5, "10:15": 100.0, "10:20": None, "10:25": 300.0, "10:30": 100.0, "10:40": 100.0}
     readings = merged(spark, "inverters", {"INV01 - PowerActive": power, "INV02 - PowerActive": {"10:00": 5.0, "10:05": 5.0}})
