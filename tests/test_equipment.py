@@ -145,3 +145,15 @@ def test_landed_files_win_at_equal_times(spark):
     loaded = spark.createDataFrame([(-5,), (-9,)], "file_id long")
     assert [tuple(r)[4:] for r in landed_load.energy_changes(stored, loaded).collect()] == [(6.0, 8.0)]
     assert landed_load.energy_changes(stored.where("file_id > 0"), loaded).count() == 0
+
+
+def test_only_days_of_loaded_files_are_read_and_never_by_one_task_each(spark):
+    stored = spark.createDataFrame([(1, DAY), (2, DAY), (1, dt.date(2021, 1, 2))], "file_id bigint, sample_date date")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only what the library itself asks for
+    try:
+        found = landed_load.readings_of_loaded_days(stored, spark.createDataFrame([(2,)], "file_id bigint"))
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(tuple(r) for r in found.select("file_id", "sample_date").collect()) == [(1, DAY), (2, DAY)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
