@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -176,3 +177,13 @@ def test_fault_scores_hold_out_plants(spark, data_dir):
     pdf = scores.join(insp, "inspection_id").where("fault IS NOT NULL").toPandas()
     assert pdf.fault_score.between(0, 1).all()
     assert _auc(list(pdf.fault), list(pdf.fault_score)) >= 0.75
+
+
+def test_completeness_keeps_one_row_per_hour_of_samples_on_the_grid(spark):
+    times = ["10:00:00", "10:05:00", "10:05:00", "10:55:00", "11:00:00", "11:01:00", "11:01:00", "11:00:30"]
+    rows = [(1, "strings", dt.date(2021, 1, 1), dt.datetime.fromisoformat(f"2021-01-01 {t}")) for t in times]
+    rows.append((2, "strings", dt.date(2021, 1, 1), dt.datetime(2021, 1, 1, 12, 0, 0, 1)))
+    found = fleet.sample_completeness(spark.createDataFrame(rows, "file_id bigint, role string, sample_date date, sample_time timestamp_ntz"))
+    assert {tuple(r)[:1] + tuple(r)[3:] for r in found.collect()} == {(1, 8, 4, 284, 3, 2), (2, 1, 0, 288, 1, 0)}
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("sample_time" in line for line in shuffles)
