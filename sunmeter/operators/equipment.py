@@ -17,6 +17,8 @@ from sunmeter.operators.cleaning import INTERVAL_MINUTES
 from sunmeter.operators.fleet import MERGE_KEY, SLOTS_PER_DAY, inverter_power_rows
 from sunmeter.operators.kpis import energy_expr
 from sunmeter.operators.selection import is_fleet_mppt, is_inverter_power
+from sunmeter.session import fresh_location
+from sunmeter.sources import store
 
 DAYLIGHT = (7, 17)  # hours, the second one excluded
 CHANNEL_DAY = ["plant_id", "column_name", "sample_date"]
@@ -79,11 +81,13 @@ def inverter_slots(merged: DataFrame) -> DataFrame:
 
     The plateau is the highest power held for three successive slots at any
     time, NULL if there is none above 0.  Columns: plant_id, column_name,
-    sample_date, slot (numbered through all days), power, plateau_power.
+    sample_date, slot (numbered through all days), power, total (sum of the
+    slot's readings), plateau_power.
     """
     day = F.datediff("sample_date", F.lit("1970-01-01").cast("date"))
     slots = (inverter_power_rows(merged)
-             .groupBy(*CHANNEL_DAY, (day * SLOTS_PER_DAY + slot_of_day("sample_time")).alias("slot")).agg(F.max("value").alias("power")))
+             .groupBy(*CHANNEL_DAY, (day * SLOTS_PER_DAY + slot_of_day("sample_time")).alias("slot"))
+             .agg(F.max("value").alias("power"), F.sum("value").alias("total")))
     channel = Window.partitionBy("plant_id", "column_name")
     in_order = channel.orderBy("slot")
     before = [F.lag("power", k).over(in_order) for k in (1, 2)]
@@ -217,16 +221,17 @@ def inverter_energy_losses(merged: DataFrame) -> DataFrame:
     sample_date, energy, stopped_energy, unrecorded_energy, blind_slots (no
     inverter of the plant has a power, so nothing can be estimated).
     """
-    slots = inverter_slots(merged)
-    levels = (slots.groupBy("plant_id", "sample_date", "slot")
+    # Levels, sizes and losses all need the slots, so they are stored once: a row per inverter and day.
+    days = (inverter_slots(merged).groupBy(*CHANNEL_DAY)
+            .agg(F.first("plateau_power").alias("plateau_power"), F.collect_list(F.struct("slot", "power")).alias("slots"),
+                 energy_expr(F.sum("total"), INTERVAL_MINUTES).alias("energy")))
+    days = store.write_table(days, fresh_location(merged.sparkSession, "inverter_days"))
+    levels = (days.select("plant_id", "sample_date", "plateau_power", F.inline("slots")).groupBy("plant_id", "sample_date", "slot")
               .agg(F.median(F.when(F.col("power") > 0, F.col("power") / F.col("plateau_power"))).alias("level"),
                    F.count("power").alias("n"))
               .groupBy("plant_id", "sample_date")  # at most SLOTS_PER_DAY levels a day
               .agg(F.collect_list(F.when(F.col("level").isNotNull(), F.struct("slot", "level"))).alias("levels"),
                    (SLOTS_PER_DAY - F.count_if(F.col("n") > 0)).alias("blind_slots")))
-    days = (slots.groupBy(*CHANNEL_DAY)
-            .agg(F.first("plateau_power").alias("plateau_power"), F.collect_list(F.when(F.col("power") <= 0, F.col("slot"))).alias("stopped"),
-                 F.collect_list(F.when(F.col("power").isNotNull(), F.col("slot"))).alias("recorded")))
     sizes = (days.groupBy("plant_id", "column_name").agg(F.first("plateau_power").alias("plateau_power"))
              .groupBy("plant_id").agg(F.median("plateau_power").alias("usual_power")))
 
@@ -234,9 +239,11 @@ def inverter_energy_losses(merged: DataFrame) -> DataFrame:
         reached = F.aggregate(F.filter("levels", chosen), F.lit(0.0), lambda total, slot: total + slot["level"])
         return F.coalesce(energy_expr(reached * F.coalesce("plateau_power", "usual_power"), INTERVAL_MINUTES), F.lit(0.0))
 
-    energy = (inverter_power_rows(merged).groupBy(*CHANNEL_DAY)
-              .agg(energy_expr(F.sum("value"), INTERVAL_MINUTES).alias("energy")))
-    return (days.join(levels, ["plant_id", "sample_date"]).join(sizes, "plant_id").join(energy, CHANNEL_DAY)
+    def having(condition) -> Column:
+        return F.transform(F.filter("slots", condition), lambda s: s["slot"])
+
+    return (days.withColumns({"stopped": having(lambda s: s["power"] <= 0), "recorded": having(lambda s: s["power"].isNotNull())}).drop("slots")
+            .join(levels, ["plant_id", "sample_date"]).join(sizes, "plant_id")
             .select(*CHANNEL_DAY, "energy", expected(lambda s: F.array_contains("stopped", s["slot"])).alias("stopped_energy"),
                     expected(lambda s: ~F.array_contains("recorded", s["slot"])).alias("unrecorded_energy"), "blind_slots"))
 

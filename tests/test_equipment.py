@@ -157,3 +157,13 @@ def test_only_days_of_loaded_files_are_read_and_never_by_one_task_each(spark):
         assert sorted(tuple(r) for r in found.select("file_id", "sample_date").collect()) == [(1, DAY), (2, DAY)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_losses_read_the_readings_once(spark):
+    power = {f"10:{m:02d}": 10.0 for m in range(0, 30, 5)}
+    readings = merged(spark, "inverters", {"INV01 - PowerActive": power, "INV02 - PowerActive": power | {"10:25": 0.0, "10:26": -1.0}})
+    losses = equipment.inverter_energy_losses(readings)
+    plan = losses._jdf.queryExecution().executedPlan().toString()
+    assert "inverter_days" in plan and "ExistingRDD" not in plan and "LocalTableScan" not in plan
+    found = {r.column_name[:5]: (round(r.energy, 6), round(r.stopped_energy, 6), r.unrecorded_energy, r.blind_slots) for r in losses.collect()}
+    assert found == {"INV01": (5.0, 0.0, 0.0, 282), "INV02": (round(49 / 12, 6), round(10 / 12, 6), 0.0, 282)}
