@@ -55,3 +55,10 @@ def test_role_resolution_prefers_priority_then_last_sheet(spark):
     assert status[(1, "inverters")] == "empty" and status[(1, "trackers")] == "missing_sheet"
     assert status[(2, "strings")] == "unreadable"
     assert len(status) == 6
+
+
+def test_sheet_names_are_sorted_only_once_per_sheet(spark):
+    rows = spark.createDataFrame([(1, None, 0), (1, "b", 0), (1, "a", 0), (2, None, 0), (3, "c", None)], "file_id bigint, sheet string, sheet_idx int")
+    sheets = cat.list_sheets(rows)
+    assert sorted(tuple(r) for r in sheets.collect()) == [(1, 0, "a"), (2, 0, None)]
+    assert "collect_set" not in sheets._jdf.queryExecution().executedPlan().toString()  # it would sort every row of the table
