@@ -72,3 +72,8 @@ def test_time_forms(spark):
            .select(parse_sample_time("s").alias("t")).collect()]
     assert got == [dt.datetime(2021, 1, 1, 0, 5), dt.datetime(2021, 1, 1, 0, 5), dt.datetime(2021, 1, 3, 7, 50),
                    None, None, None, None, None, None, None, None, dt.datetime(2021, 1, 1, 0, 5, 1)]
+
+
+def test_a_time_is_not_taken_apart_once_per_field(spark):
+    parsed = spark.createDataFrame([("2021-01-01 00:05:00",)], "s string").select(parse_sample_time("s").alias("t"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") <= 5  # only day-first times
